@@ -17,6 +17,15 @@ SUM_TYPE = T.DecimalType(38, 2)
 AVG_TYPE = T.DecimalType(35, 2)
 
 
+def exact_mean_2dp(column: str):
+    """Mean of the non-NULL values, rounded half away from zero to 2 places.
+
+    ``sum / count`` is an exact decimal division; ``avg`` would first round to
+    6 places and could round twice.  NULL when every value is NULL.
+    """
+    return F.round(F.try_divide(F.sum(column), F.count(column)), 2).cast(AVG_TYPE)
+
+
 def windowed(detail: DataFrame, size: str, ts: str = "consumption_date") -> DataFrame:
     """Detail rows with a non-NULL time and their window start as ``stat_date``."""
     return detail.where(F.col(ts).isNotNull()).withColumn("stat_date", window_start(ts, size))
@@ -34,7 +43,7 @@ def region_stats(detail: DataFrame, size: str) -> DataFrame:
         F.sum("consumption_amount").cast(SUM_TYPE).alias("total_consumption"),
         F.sum("consumption_cost").cast(SUM_TYPE).alias("total_cost"),
         F.count_distinct("user_id").alias("user_count"),
-        F.round(F.avg("consumption_amount"), 2).cast(AVG_TYPE).alias("avg_consumption"),
+        exact_mean_2dp("consumption_amount").alias("avg_consumption"),
         F.max("consumption_amount").alias("max_consumption"),
         F.min("consumption_amount").alias("min_consumption"),
     ).select(
