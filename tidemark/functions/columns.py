@@ -62,3 +62,24 @@ def tariff_rate(usage_type: str | Column) -> Column:
     for name, value in reversed(list(TARIFF_RATES.items())):
         rate = F.when(cls == F.lit(name), F.lit(value).cast(T.DecimalType(3, 2))).otherwise(rate)
     return rate
+
+
+_EPOCH = datetime(1970, 1, 1)
+
+
+def ntz_to_instant(ts: str | Column) -> Column:
+    """A zoneless time as the instant whose UTC wall clock it is, in any session time zone.
+
+    Event-time watermarks need instants; converting through epoch microseconds
+    keeps window boundaries where the zoneless times put them.
+    """
+    col = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit(_EPOCH).cast(T.TimestampNTZType())
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, col))
+
+
+def instant_to_ntz(ts: str | Column) -> Column:
+    """Inverse of ``ntz_to_instant``."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    epoch = F.lit(_EPOCH).cast(T.TimestampNTZType())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(col), epoch)

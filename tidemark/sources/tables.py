@@ -30,10 +30,19 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    pattern: str | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming scan of a folder of Parquet files holding one feed."""
-    reader = spark.readStream.schema(FEEDS[name])
+    """Streaming scan of the Parquet files of one feed landing in ``folder``.
+
+    ``pattern`` selects the feed's files when several feeds share the folder
+    (by default ``<name>.parquet``, the layout of a landed snapshot); files are
+    taken in arrival order, at most ``max_files_per_trigger`` per micro-batch.
+    """
+    reader = spark.readStream.schema(FEEDS[name]).option("pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(folder)
