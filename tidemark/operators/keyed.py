@@ -176,12 +176,14 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
 
 def referencing(child: DataFrame, parents: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows whose foreign key names one of ``parents``."""
-    return child.join(parents.select(F.col(pk).alias(fk)).distinct(), fk, "left_semi")
+    return child.join(parents.select(F.col(pk).alias(fk)).distinct(), fk, "left_semi").select(*child.columns)
 
 
 def cascade(child: DataFrame, deleted_parents: DataFrame, fk: str, pk: str) -> DataFrame:
     """Child rows left after the parents are deleted with ``ON DELETE CASCADE``."""
-    return child.join(deleted_parents.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti")
+    return child.join(deleted_parents.select(F.col(pk).alias(fk)).distinct(), fk, "left_anti").select(
+        *child.columns
+    )
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
