@@ -127,3 +127,16 @@ def test_violation_counts(spark):
         readings, "readings", ["rid"], {"null_user": "user_id", "null_x": "x"}, {"orphan_user": (users, "user_id", "user_id")}
     ).collect()}
     assert got == {"duplicate_key": 1, "null_user": 1, "null_x": 1, "orphan_user": 1}
+
+
+def test_group_row_number_splits_hot_groups_and_matches_a_window(spark):
+    from pyspark.sql import Window
+    from tidemark.operators.ordered import group_row_number
+    rnd = random.Random(11)
+    # Group 0 holds about a third of the rows; ties in v are broken by id.
+    data = [(0 if i % 3 == 0 else rnd.randint(1, 200), rnd.choice([None, rnd.randint(0, 30)]), i) for i in range(3000)]
+    df = spark.createDataFrame(data, "g BIGINT, v BIGINT, id BIGINT")
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    got = {r.id: r.rn for r in group_row_number(df, ["g"], order, "rn", share=0.05).collect()}
+    want = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(*order))).collect()}
+    assert got == want

@@ -40,25 +40,27 @@ def join_unique(
     """Join ``fact`` to ``dim``, which holds at most one row per ``dim_key``.
 
     The rows of hot keys (``hot_keys``) would pile into one task of a hash or
-    bucketed join.  They are split off and joined to their few ``dim`` rows by a
-    broadcast (bounded by the hot-key count); the rest takes the planner's normal
-    path.  The output has the columns of ``fact`` then those of ``dim`` except
-    ``dim_key``.  ``share=None`` skips the split, for inputs already narrowed
-    to a few keys.
+    bucketed join.  The hot keys are found by one aggregation and collected:
+    at most ``1 / share`` of them exist, a bound that holds for any data size.
+    Their fact rows join their (at most ``1 / share``) dimension rows by
+    broadcast; the rest takes the planner's normal path.  The output has the
+    columns of ``fact`` then those of ``dim`` except ``dim_key``.
+    ``share=None`` skips the split, for inputs already narrowed to few keys or
+    for streaming inputs.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     dim_cols = [c for c in dim.columns if c != dim_key]
     columns = [*fact.columns, *dim_cols]
-    if share is None:
-        return fact.join(dim.withColumnRenamed(dim_key, fact_key), fact_key, how).select(*columns)
-    hot = F.broadcast(hot_keys(fact, fact_key, share).withColumn("_hot", F.lit(True)))
-    marked = fact.join(hot, fact_key, "left")
-    is_hot = F.col("_hot").isNotNull()
     renamed = dim.withColumnRenamed(dim_key, fact_key)
-    hot_dim = renamed.join(hot, fact_key, "left_semi")
-    cold = marked.where(~is_hot).drop("_hot").join(renamed, fact_key, how)
-    warm = marked.where(is_hot).drop("_hot").join(F.broadcast(hot_dim), fact_key, how)
+    if share is None:
+        return fact.join(renamed, fact_key, how).select(*columns)
+    hot = [row[0] for row in hot_keys(fact, fact_key, share).collect()]
+    if not hot:
+        return fact.join(renamed, fact_key, how).select(*columns)
+    is_hot = F.col(fact_key).isin(hot)
+    cold = fact.where(~F.coalesce(is_hot, F.lit(False))).join(renamed, fact_key, how)
+    warm = fact.where(is_hot).join(F.broadcast(renamed.where(is_hot)), fact_key, how)
     return cold.select(*columns).unionByName(warm.select(*columns))
 
 

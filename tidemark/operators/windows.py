@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import window_start
+from tidemark.operators.ordered import group_row_number
 
 SUM_TYPE = T.DecimalType(38, 2)
 AVG_TYPE = T.DecimalType(35, 2)
@@ -116,12 +117,12 @@ def rank_users(totals: DataFrame) -> DataFrame:
 
     Order: total descending with NULL last, then user id ascending with NULL
     last.  Ranks are distinct and consecutive.  The input holds one row per user
-    and window, so a partition is as large as the users of one region and window.
+    and window; a (region, window) holding a large share of them (one region
+    with most users, over long windows) is numbered across many tasks.
     """
-    order = Window.partitionBy("stat_date", "region_id").orderBy(
-        F.col("total_consumption").desc_nulls_last(), F.col("user_id").asc_nulls_last()
-    )
-    return totals.withColumn("ranking", F.row_number().over(order).cast("bigint")).select(
+    order = [F.col("total_consumption").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
+    ranked = group_row_number(totals, ["stat_date", "region_id"], order, "ranking")
+    return ranked.withColumn("ranking", F.col("ranking").cast("bigint")).select(
         "user_id", "user_name", "region_id", "region_name", "stat_date", "total_consumption",
         "total_cost", "ranking",
     )
