@@ -91,6 +91,7 @@ class PowerWarehouse:
         self.now = now
         self.store = store or KeyedStore(spark, "power")
         self._built: dict[str, DataFrame] = {}
+        self._cached: list[DataFrame] = []
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.data_dir, name)
@@ -98,6 +99,9 @@ class PowerWarehouse:
     def _layer(self, spec: schemas.TableSpec, build) -> DataFrame:
         if spec.name not in self._built:
             self._built[spec.name] = self.store.write(build(), spec)
+            for df in self._cached:
+                df.unpersist()
+            self._cached.clear()
         return self._built[spec.name]
 
     def ods_users(self) -> DataFrame:
@@ -122,10 +126,14 @@ class PowerWarehouse:
         )
 
     def user_ranking(self) -> DataFrame:
-        return self._layer(
-            schemas.DWS_RANKING,
-            lambda: windows.rank_users(windows.user_totals(self.detail(), self.size)),
-        )
+        def build() -> DataFrame:
+            # The totals feed the hot-group check and the numbering: keep them
+            # for the duration of this layer's write.
+            totals = windows.user_totals(self.detail(), self.size).persist()
+            self._cached.append(totals)
+            return windows.rank_users(totals)
+
+        return self._layer(schemas.DWS_RANKING, build)
 
     def peak_hours(self) -> DataFrame:
         return windows.peak_hour(windows.hourly_totals(self.detail(), self.size))
