@@ -91,3 +91,26 @@ def event_stream_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     store = KeyedStore(spark, "event_quarantine")
     quarantined = store.write_plain(ev.invalid_events(events), "quarantine")
     return quarantined.select("event_seq", "event_type", "reason")
+
+
+def auction_bid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per auction with current bids: bid count, top price and its bidder, reserve met.
+
+    The top bid is the highest price, ties to the smallest bidder.  One
+    aggregate over the joined table; a heavily bid auction is reduced per task
+    before the shuffle.
+    """
+    joined = AuctionTables(spark, data_dir).joined()
+    top = F.struct(F.col("price"), (-F.col("bidder")).alias("neg_bidder"), F.col("bidder"))
+    per_auction = joined.groupBy("auction").agg(
+        F.count(F.lit(1)).alias("bids"),
+        F.max(top).alias("_top"),
+        # Every joined row of an auction carries the same auction columns.
+        F.max("itemName").alias("itemName"),
+        F.max("reserve").alias("reserve"),
+    )
+    return per_auction.select(
+        "auction", "itemName", "bids", F.col("_top.price").alias("top_price"),
+        F.col("_top.bidder").alias("top_bidder"), "reserve",
+        (F.col("_top.price") >= F.col("reserve")).alias("reserve_met"),
+    )

@@ -334,3 +334,24 @@ def newest_readings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFram
     """The ``n`` newest readings by time (NULL times first, as the source sorts), then id."""
     readings = PowerWarehouse(spark, data_dir).ods_readings()
     return readings.orderBy(F.col("consumption_date").desc_nulls_first(), F.col("consumption_id").desc()).limit(n)
+
+
+def region_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and calendar day: consumption, the previous day with readings, and the change.
+
+    Daily totals are aggregated first, so the per-region window orders one row
+    per day, however many readings a region has.
+    """
+    from pyspark.sql import Window
+
+    detail = PowerWarehouse(spark, data_dir).detail().where(F.col("consumption_date").isNotNull())
+    daily = detail.groupBy("region_id", F.to_date("consumption_date").alias("day")).agg(
+        F.sum("consumption_amount").cast(T.DecimalType(38, 2)).alias("consumption")
+    )
+    w = Window.partitionBy("region_id").orderBy("day")
+    return daily.select(
+        "region_id", "day", "consumption",
+        F.lag("day").over(w).alias("previous_day"),
+        F.lag("consumption").over(w).alias("previous_consumption"),
+        (F.col("consumption") - F.lag("consumption").over(w)).cast(T.DecimalType(38, 2)).alias("change"),
+    )

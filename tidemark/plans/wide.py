@@ -41,3 +41,26 @@ def wide_table_stitch(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = {name: read_feed(spark, data_dir, name) for name in FEED_COLUMNS}
     store = KeyedStore(spark, "wide")
     return store.write(stitch(feeds), schemas.WIDE_TABLE)
+
+
+def item_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item of the wide table: users, impressions, clicks, click-through rate, mean score.
+
+    ``ctr`` is clicks / impressions over the users with both counts, NULL when
+    those impressions sum to 0.
+    """
+    wide_rows = wide_table_stitch(spark, data_dir)
+    both = F.col("imp_cnt").isNotNull() & F.col("click_cnt").isNotNull()
+    per_item = wide_rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum("imp_cnt").alias("impressions"),
+        F.sum("click_cnt").alias("clicks"),
+        F.sum(F.when(both, F.col("imp_cnt"))).alias("_imp_both"),
+        F.sum(F.when(both, F.col("click_cnt"))).alias("_clk_both"),
+        F.avg("rec_score").alias("avg_rec_score"),
+    )
+    return per_item.select(
+        "item_id", "users", "impressions", "clicks",
+        F.when(F.col("_imp_both") > 0, F.col("_clk_both") / F.col("_imp_both")).alias("ctr"),
+        "avg_rec_score",
+    )
