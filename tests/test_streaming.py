@@ -28,8 +28,8 @@ def landed(spark, sf0001):
     return users, readings
 
 
-def _run_power(spark, sf0001, users_folder, readings_folder, root, layer="dashboard", sink=None):
-    pipeline = PowerStream(spark, root, upto_layer=layer, serving_sink=sink)
+def _run_power(spark, sf0001, users_folder, readings_folder, root, layer="dashboard", sink=None, compact_every=20):
+    pipeline = PowerStream(spark, root, upto_layer=layer, serving_sink=sink, compact_every=compact_every)
     if pipeline.commits.last() is None:
         pipeline.load_users(read_feed(spark, sf0001, "power_users"))
     q = pipeline.start(
@@ -56,6 +56,15 @@ def test_power_stream_equals_batch_over_three_batches(spark, sf0001, landed):
     assert served.count() == batch_dash.count()
 
 
+def test_power_stream_with_compaction_after_every_batch(spark, sf0001, landed):
+    root = tempfile.mkdtemp(prefix="tidemark-power-compact-")
+    pipeline = _run_power(spark, sf0001, *landed, root, layer="summary", compact_every=1)
+    assert pipeline.commits.last() == 2
+    assert without(pipeline.readings.current()) == without(power.ods_reading_ingest(spark, sf0001))
+    assert without(pipeline.stats.current()) == without(power.dws_region_stats_build(spark, sf0001))
+    assert without(pipeline.ranking.current()) == without(power.dws_user_ranking_build(spark, sf0001))
+
+
 def test_power_stream_restart_and_replay(spark, sf0001, landed):
     users_folder, readings_folder = landed
     root = tempfile.mkdtemp(prefix="tidemark-power-restart-")
