@@ -23,7 +23,6 @@ from tidemark import schemas
 from tidemark.operators import events as ev
 from tidemark.operators import keyed
 from tidemark.operators.joins import JOINED_COLUMNS, bids_with_auctions, delta_join
-from tidemark.config import storage_root
 from tidemark.streaming.changelog import ChangeLog, Commits
 from tidemark.streaming.power import cut
 
@@ -31,21 +30,23 @@ from tidemark.streaming.power import cut
 class DeltaJoinStream:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        storage_root(spark)
         self.root = root.rstrip("/")
         self.bids = ChangeLog(spark, f"{self.root}/bid", schemas.BID_TABLE)
         self.auctions = ChangeLog(spark, f"{self.root}/auction", schemas.AUCTION_TABLE)
         self.joined = ChangeLog(spark, f"{self.root}/delta_join_sink", schemas.DELTA_JOIN_SINK)
         self.commits = Commits(spark, self.root)
 
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return cut(df, f"{self.root}/_work/{name}")
+
     def process(self, batch: DataFrame, b: int) -> None:
         batch = batch.persist()
         try:
-            bid_delta = cut(keyed.latest_by_key(
+            bid_delta = self._keep("bid_delta", keyed.latest_by_key(
                 ev.route(batch, ev.BID), ["auction", "bidder"], ["event_seq"],
                 ["event_seq", *schemas.BID.fieldNames()],
             ))
-            auction_delta = cut(keyed.latest_by_key(
+            auction_delta = self._keep("auction_delta", keyed.latest_by_key(
                 ev.route(batch, ev.AUCTION), ["id"], ["event_seq"], ["event_seq", *schemas.AUCTION.fieldNames()],
             ))
             self.bids.write_batch(self.bids.upserts(bid_delta, F.col("event_seq")), b)
@@ -53,12 +54,12 @@ class DeltaJoinStream:
             # Only these rows can meet a change: the auctions named by changed bids
             # or changed themselves, and the bids that changed or bid on a changed auction.
             ids = bid_delta.select(F.col("auction").alias("id")).unionByName(auction_delta.select("id")).distinct()
-            auctions_now = cut(self.auctions.current_of(ids, b))
+            auctions_now = self._keep("auctions_now", self.auctions.current_of(ids, b))
             on_changed = self.bids.changes_upto(b).join(
                 auction_delta.select(F.col("id").alias("auction")), "auction", "left_semi"
             ).select("auction", "bidder")
             bid_keys = bid_delta.select("auction", "bidder").unionByName(on_changed).distinct()
-            bids_now = cut(self.bids.current_of(bid_keys, b))
+            bids_now = self._keep("bids_now", self.bids.current_of(bid_keys, b))
             touched = delta_join(
                 bids_now, auctions_now, bid_delta, auction_delta, ["auction", "bidder"], "auction", "id",
                 lambda left, right: bids_with_auctions(left, right),
