@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators.joins import delta_join, enrich, join_unique, user_defaults, bids_with_auctions
 from tidemark.plans import power
-from tidemark.sources.store import KeyedStore
 
 
 def test_hot_key_split_join_equals_plain_join(spark):

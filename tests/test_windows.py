@@ -3,7 +3,6 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tidemark.functions.columns import dashboard_id, narrow_decimal, tariff_rate
 from tidemark.operators import windows
