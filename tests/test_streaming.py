@@ -2,6 +2,7 @@
 leave the streamed tables equal to the batch jobs over the same input."""
 
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,39 @@ def test_regular_join_stream_equals_batch_join(spark, sf001):
     job = RegularJoinStream(spark, root)
     job.start(_stream(spark, folder, "auction_events"), f"{root}/_checkpoint", ONE_FILE).awaitTermination()
     assert without(job.current()) == without(auction.auction_bid_join(spark, sf001))
+
+
+def test_watermarked_stats_drop_rows_of_closed_windows(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from tidemark import schemas
+    from tidemark.streaming.watermarked import watermarked_region_stats
+
+    def reading(seq, second, amount):
+        t = datetime(2024, 1, 1, 0, 0, second)
+        return (seq, "I", seq, 1, Decimal(amount), Decimal(amount), t, None, None, None, t)
+
+    folder = tempfile.mkdtemp(prefix="tidemark-late-")
+    # A window is emitted by the first batch whose watermark has passed its end;
+    # rows for it are dropped from the batch after that one on.
+    batches = [
+        [reading(1, 1, "1.00"), reading(2, 12, "2.00")],   # watermark becomes 12 - 5 = 7 s
+        [reading(4, 30, "8.00")],                          # emits [0, 5); watermark becomes 25 s
+        [reading(3, 2, "4.00"), reading(5, 40, "16.00")],  # 00:00:02 arrives after [0, 5) closed
+    ]
+    for rows in batches:
+        spark.createDataFrame(rows, schemas.METER_READINGS).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)  # files are taken in modification-time order
+    users = spark.createDataFrame([(1, "u", "工业", 7, "r", None, None, None, None)], schemas.POWER_USERS)
+    stats = watermarked_region_stats(_stream(spark, folder, "meter_readings"), users, "5 seconds", "5 seconds")
+    out = tempfile.mkdtemp(prefix="tidemark-late-out-")
+    q = (stats.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
+         .option("checkpointLocation", f"{out}/ck").trigger(availableNow=True).start())
+    q.awaitTermination()
+    dropped = sum(op.get("numRowsDroppedByWatermark", 0) for p in q.recentProgress for op in p["stateOperators"])
+    assert dropped >= 1
+    got = {r.stat_date.second: r.total_consumption for r in spark.read.parquet(f"{out}/rows").collect()}
+    assert got[0] == Decimal("1.00")          # the late 4.00 was dropped
+    assert got[10] == Decimal("2.00") and got[30] == Decimal("8.00")
+    assert 40 not in got                      # still open: no watermark has passed it
