@@ -72,3 +72,12 @@ def test_parquet_scans_prune_columns(spark, sf001):
     df = power.meter_reading_mismatch(spark, sf001)
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "remark" not in text.split("ReadSchema:")[-1]
+
+
+def test_auction_lookup_reads_one_bucket_of_each_table(spark, sf001):
+    from tidemark.plans import auction
+
+    df = auction.auction_bids_lookup(spark, sf001, auction_id=10000000000)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SelectedBucketsCount: 1 out of") == 2
+    assert df.where(F.col("auction") != 10000000000).count() == 0

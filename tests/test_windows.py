@@ -98,3 +98,11 @@ def test_dashboard_rows_keep_unmatched_groups(spark):
     row = dashboard_rows(stats, ranking, peaks, datetime(2024, 2, 1)).first()
     assert row.top_user_id is None and row.peak_hour is None and row.peak_consumption == Decimal(1)
     assert row.update_time == datetime(2024, 2, 1)
+
+
+def test_top_rows_keeps_n_per_partition(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(1, 5), (1, 7), (1, 6), (2, 1)], "g INT, v INT")
+    got = sorted(tuple(r) for r in windows.top_rows(df, ["g"], [F.col("v").desc()], 2).collect())
+    assert got == [(1, 6), (1, 7), (2, 1)]

@@ -143,7 +143,3 @@ def delta_join(
     left_of_right = left_new.join(right_keys.withColumnRenamed(right_on, left_on), left_on, "left_semi")
     by_right = join(left_of_right, right_touched)
     return by_left.unionByName(by_right)
-
-
-def distinct_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
