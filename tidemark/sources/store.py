@@ -77,18 +77,34 @@ class KeyedStore:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def lookup(self, name: str, spec: TableSpec, **key_values) -> DataFrame:
-        """Rows whose bucket-key columns equal the given values.
+    def pruned(self, name: str, **key_values) -> DataFrame:
+        """The lazy read of the rows whose bucket-key columns equal the given values.
 
         The literals are cast to the column types first, so the bucket id
-        computed for pruning is the one the writer used.  The planner drops a
-        bucketed scan that feeds no join or aggregate, which would also drop
-        the pruning; point reads keep bucketed scans on for the session.
+        computed for pruning is the one the writer used.  Bucket pruning needs
+        the planner to keep the bucketed scan (see ``lookup``).
         """
-        self.spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
         df = self.table(name)
         types = {f.name: f.dataType for f in df.schema.fields}
         cond = F.lit(True)
         for column, value in key_values.items():
             cond = cond & (F.col(column) == F.lit(value).cast(types[column]))
         return df.where(cond)
+
+    def lookup(self, name: str, spec: TableSpec, **key_values) -> DataFrame:
+        """Rows whose bucket-key columns equal the given values, reading only their bucket.
+
+        The planner drops a bucketed scan that feeds no join or aggregate, and
+        the bucket pruning with it; the read runs with that removal switched off
+        for its own execution only, and its result is stored next to the table.
+        """
+        setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+        previous = self.spark.conf.get(setting, "true")
+        rows = self.pruned(name, **key_values)
+        out = self.path(f"_lookups/{name}-{uuid.uuid4().hex[:8]}")
+        self.spark.conf.set(setting, "false")
+        try:
+            rows.write.parquet(out)
+        finally:
+            self.spark.conf.set(setting, previous)
+        return self.spark.read.schema(rows.schema).parquet(out)
