@@ -56,3 +56,28 @@ def test_key_range_split_covers_every_row(spark, sf0001):
     assert sum(r.rows for r in plan if r.table_name == "power_consumption") == readings
     assert key_ranges(0, 100, 4) == [(None, 25), (25, 50), (50, 75), (75, None)]
     assert "ON CONFLICT (k) DO UPDATE SET v = EXCLUDED.v" in merge_statement("t", "s", ["k", "v"], ["k"])
+
+
+def test_quarantine_keeps_whole_rows_and_passes_valid_rows_unchanged(spark, odd):
+    from tidemark.operators.quality import split_quality
+    from tidemark.plans import analytics
+    from tidemark.sources.tables import read_feed
+
+    changes = read_feed(spark, odd, "meter_readings").distinct()
+    valid, bad = split_quality(changes)
+    assert valid.count() + bad.count() == changes.count()
+    assert valid.columns == changes.columns and "ingest_time" in bad.columns
+    listed = analytics.reading_quality_quarantine(spark, odd)
+    assert listed.count() == bad.count()
+
+
+def test_event_quarantine_reasons_cover_every_unusable_event(spark, odd):
+    from tidemark.plans import auction
+    from tidemark.sources.tables import read_feed
+
+    events = read_feed(spark, odd, "auction_events")
+    reasons = {r.reason for r in auction.event_stream_validation(spark, odd).collect()}
+    assert reasons <= {"unknown_tag", "missing_payload", "null_key"}
+    routed = events.where(F.col("event_type").isin(0, 1, 2)).count()
+    unknown = events.count() - routed
+    assert auction.event_stream_validation(spark, odd).where(F.col("reason") == "unknown_tag").count() == unknown
