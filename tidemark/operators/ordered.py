@@ -16,6 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` (reliably, into the checkpoint folder), computing it once.
+
+    A reliable checkpoint writes its input in a second job; caching first lets
+    that job read the cached rows instead of recomputing them, so the ids and
+    positions assigned here are computed exactly once.
+    """
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
+
+
 def range_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
@@ -24,7 +37,7 @@ def split_ranges(df: DataFrame, order: Sequence[str], ranges: int | None = None)
     """``df`` with ``_range``: the number of its range of ``order`` (ascending)."""
     n = ranges or range_count(df.sparkSession)
     ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_last() for c in order])
-    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
 def _within(order: Sequence[str]) -> Window:
@@ -87,11 +100,10 @@ def _numbered_in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[C
     """
     n = range_count(rows.sparkSession)
     keys = [*[F.col(c).asc_nulls_last() for c in group], *order]
-    parts = (
+    parts = materialize(
         rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
         .withColumn("_range", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     totals = parts.groupBy("_range", *group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
