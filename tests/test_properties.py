@@ -75,3 +75,38 @@ def test_partial_fold_of_batches_equals_brute_force(spark, rows, points):
         row = expected.setdefault(user, {"a": None, "b": None})
         row[col] = v
     assert got == sorted((u, r["a"], r["b"]) for u, r in expected.items())
+
+
+events_list = st.lists(
+    st.one_of(
+        st.tuples(st.just(1), st.integers(1, 3), st.text("xy", min_size=1, max_size=2)),
+        st.tuples(st.just(2), st.integers(1, 4), st.integers(1, 2)),
+    ),
+    min_size=2, max_size=14,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(events_list, cuts)
+def test_delta_join_of_any_split_equals_batch_join(spark, items, points):
+    import tempfile
+    from datetime import datetime
+
+    from tidemark import schemas
+    from tidemark.operators.joins import bids_with_auctions
+    from tidemark.plans.auction import auction_rows, bid_rows
+    from tidemark.streaming.auction import DeltaJoinStream
+
+    t = datetime(2024, 1, 1)
+    rows = []
+    for seq, item in enumerate(items):
+        if item[0] == 1:
+            rows.append((seq, 1, None, (item[1], item[2], None, 1, 1, t, t, 1, 1, None), None))
+        else:
+            rows.append((seq, 2, None, None, (item[1], item[2], seq * 10, None, None, t, None)))
+    job = DeltaJoinStream(spark, tempfile.mkdtemp(prefix="tidemark-prop-"))
+    for b, batch in enumerate(split(rows, points)):
+        job.process(spark.createDataFrame(batch, schemas.AUCTION_EVENTS), b)
+    everything = spark.createDataFrame(rows, schemas.AUCTION_EVENTS)
+    expected = bids_with_auctions(bid_rows(everything), auction_rows(everything))
+    assert sorted(map(tuple, job.joined.current().collect())) == sorted(map(tuple, expected.collect()))
