@@ -68,13 +68,14 @@ class NoticeFinder:
         self.notices = []
         for license_id, wordings in notices.items():
             for wording in wordings:
-                content = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                content = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
                 compressor = zstandard.ZstdCompressor(level=3, dict_data=content, write_content_size=False)
                 self.notices.append((license_id, _WORD.findall(wording.lower()), compressor))
 
     def best(self, block: str) -> tuple[str, float, int] | None:
         """License, share of the compressed size saved, and differing words of the notice in ``block``."""
-        data, words = block.encode(), _WORD.findall(block.lower())
+        block = block.lower()
+        data, words = block.encode(), _WORD.findall(block)
         plain = len(self.plain.compress(data))
         saved = [(1 - len(compressor.compress(data)) / plain, i) for i, (_, _, compressor) in enumerate(self.notices)]
         finalists = []
