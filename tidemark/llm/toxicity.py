@@ -157,18 +157,18 @@ def _shared_backoff(counts: DataFrame, known: np.ndarray) -> np.ndarray:
         totals = longer.groupBy(history).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
         asked = spark.createDataFrame(pa.table({"code": np.unique(_ending(known, length)).astype(np.int64)}))
         rows = longer.join(asked, "code").select("code", "n", history).join(totals, "history")
-        found.append(rows.select("code", "n", "total", "kinds").toPandas().sort_values("code"))
+        found.append(rows.select("code", "n", "total", "kinds").toArrow().sort_by("code"))
     chances, before = np.full(1, 1 / 256), np.zeros(1, np.uint64)
     for length, own in enumerate(reversed(found), 1):
         codes = own["code"].to_numpy().astype(np.uint64)
         shorter = chances[np.searchsorted(before, _ending(codes, length - 1))]
-        n, total, kinds = (own[name].to_numpy(float) for name in ("n", "total", "kinds"))
+        n, total, kinds = (own[name].to_numpy().astype(float) for name in ("n", "total", "kinds"))
         chances, before = (n - DISCOUNT + DISCOUNT * kinds * shorter) / total, codes
     return chances[np.searchsorted(before, _ending(known, ORDER - 1))]
 
 
 def _language_models(counts: DataFrame) -> ToxicityModel:
-    known = counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS).toPandas()
+    known = counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_DOCUMENTS).toArrow()
     codes = known["code"].to_numpy().astype(np.uint64)
     if not len(codes):
         return ToxicityModel()
@@ -178,7 +178,7 @@ def _language_models(counts: DataFrame) -> ToxicityModel:
     histories, place = np.unique(codes >> _BYTE, return_inverse=True)
     logs, spares = [], []
     for kind in ("ordinary", "toxic"):
-        n = known[kind].to_numpy(float)[order]
+        n = known[kind].to_numpy().astype(float)[order]
         total = np.bincount(place, n) + STRENGTH
         # The share of a history's occurrences that goes to the shared distribution.
         spare = (STRENGTH + DISCOUNT * np.bincount(place, n > 0)) / total
