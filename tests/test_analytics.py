@@ -52,11 +52,13 @@ def test_forecast_matches_brute_force(spark):
     hourly = spark.createDataFrame(
         [(r, t.date(), t.hour, a) for r, t, a in rows], "region_id INT, day DATE, hour INT, consumption DECIMAL(38,2)"
     )
-    got = {(r.region_id, r.hour): r.forecast_consumption for r in seasonal_forecast(hourly, 7).collect()}
+    got = {(r.region_id, r.hour): r.forecast_consumption for r in seasonal_forecast(hourly, 3).collect()}
     frame = pd.DataFrame([(r, t.date(), t.hour, float(a)) for r, t, a in rows], columns=["region", "day", "hour", "amount"])
     last = frame["day"].max()
-    recent = frame[frame["day"] > last - timedelta(days=7)]
+    frame["weight"] = [0.5 ** ((last - day).days / 3) for day in frame["day"]]
+    total = sum(0.5 ** (back / 3) for back in range(10))
     assert len(got) == 2 * 24
     for (region, hour), value in got.items():
-        expected = recent[(recent.region == region) & (recent.hour == hour)]["amount"].sum() / 7
+        own = frame[(frame.region == region) & (frame.hour == hour)]
+        expected = (own["amount"] * own["weight"]).sum() / total
         assert abs(float(value) - round(expected, 2)) < 0.006

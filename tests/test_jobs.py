@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidemark.plans import power, serving
-from tidemark.sources.jdbc import key_ranges, merge_statement
+from tidemark.sources.jdbc import merge_statement
 
 
 def _rows(df):
@@ -50,11 +50,16 @@ def test_serving_upsert_twice_is_unchanged(spark, sf0001):
     assert _rows(again) == _rows(first)
 
 
-def test_key_range_split_covers_every_row(spark, sf0001):
-    plan = serving.relational_source_read(spark, sf0001, num_partitions=4).collect()
-    readings = power.reading_snapshot_with_deletes(spark, sf0001).count()
-    assert sum(r.rows for r in plan if r.table_name == "power_consumption") == readings
-    assert key_ranges(0, 100, 4) == [(None, 25), (25, 50), (50, 75), (75, None)]
+def test_every_published_row_is_printed(spark, tmp_path):
+    def keep(line):
+        with open(tmp_path / "printed", "a") as out:
+            out.write(line + "\n")
+
+    serving.print_changes(spark.range(50).repartition(4), keep)
+    assert len(set((tmp_path / "printed").read_text().split())) == 50
+
+
+def test_merge_statement_updates_all_but_the_key():
     assert "ON CONFLICT (k) DO UPDATE SET v = EXCLUDED.v" in merge_statement("t", "s", ["k", "v"], ["k"])
 
 

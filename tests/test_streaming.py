@@ -43,7 +43,7 @@ def _run_power(spark, sf0001, users_folder, readings_folder, root, layer="dashbo
 
 def test_power_stream_equals_batch_over_three_batches(spark, sf0001, landed):
     root = tempfile.mkdtemp(prefix="tidemark-power-")
-    sink = ServingSink(spark, root, console_rows=0)
+    sink = ServingSink(spark, root, console=False)
     pipeline = _run_power(spark, sf0001, *landed, root, sink=sink)
     assert pipeline.commits.last() == 2
     assert without(pipeline.users.current()) == without(power.ods_user_ingest(spark, sf0001))

@@ -57,7 +57,7 @@ def narrow_decimal(c: str | Column, precision: int, scale: int) -> Column:
 
 def tariff_rate(usage_type: str | Column) -> Column:
     """Tariff of a usage class; surrounding white space is ignored."""
-    cls = F.trim(F.col(usage_type) if isinstance(usage_type, str) else usage_type)
+    cls = F.regexp_replace(usage_type, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
     rate = F.lit(DEFAULT_TARIFF).cast(T.DecimalType(3, 2))
     for name, value in reversed(list(TARIFF_RATES.items())):
         rate = F.when(cls == F.lit(name), F.lit(value).cast(T.DecimalType(3, 2))).otherwise(rate)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-HISTORY_DAYS = 7
+HALF_LIFE_DAYS = 7
 
 
 def hourly_history(detail: DataFrame) -> DataFrame:
@@ -17,35 +17,32 @@ def hourly_history(detail: DataFrame) -> DataFrame:
     ).agg(F.sum("consumption_amount").alias("consumption"))
 
 
-def seasonal_forecast(hourly: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
-    """Forecast for the day after the newest day: per region and hour, the mean load of
-    that hour over the last ``history_days`` days, a day without readings counting as 0.
+def seasonal_forecast(hourly: DataFrame, half_life_days: float = HALF_LIFE_DAYS) -> DataFrame:
+    """Forecast for the day after the newest day: per region and hour, the weighted mean load of that hour.
 
-    Also returns the last week's same-hour load (``same_hour_last_day``) and the
-    trend between the halves of the history.  Every (region, hour) pair of the
-    regions seen in the history gets a row.
+    Every day of the history counts, one without readings as 0; a day's weight
+    halves with each ``half_life_days`` that it lies further back.  The newest
+    day's load of the hour is returned beside it.  Every region has 24 rows.
     """
+    span = hourly.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    days = span.select(F.explode(F.sequence("first_day", "last_day")).alias("day"), "last_day")
+
+    def weight(day, last_day):
+        return F.pow(F.lit(0.5), F.date_diff(last_day, day) / F.lit(float(half_life_days)))
+
+    total = days.agg(F.sum(weight(F.col("day"), F.col("last_day")))).scalar()
     last_day = hourly.agg(F.max("day")).scalar()
-    recent = hourly.where(F.col("day") > F.date_sub(last_day, history_days))
-    per_hour = recent.groupBy("region_id", "hour").agg(
-        (F.sum("consumption") / F.lit(history_days)).alias("_mean"),
+    per_hour = hourly.groupBy("region_id", "hour").agg(
+        (F.sum(F.col("consumption") * weight(F.col("day"), last_day)) / total).alias("_mean"),
         F.sum(F.when(F.col("day") == last_day, F.col("consumption"))).alias("_last"),
-        F.sum(F.when(F.col("day") > F.date_sub(last_day, history_days // 2), F.col("consumption"))).alias("_late"),
-        F.sum(F.when(F.col("day") <= F.date_sub(last_day, history_days // 2), F.col("consumption"))).alias("_early"),
     )
     regions = hourly.select("region_id").distinct()
     grid = regions.select("region_id", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
-    out = grid.join(per_hour, ["region_id", "hour"], "left")
     money = T.DecimalType(38, 2)
-    late_days = history_days // 2
-    early_days = history_days - late_days
-    trend = (F.coalesce("_late", F.lit(0)) / F.lit(late_days)) - (F.coalesce("_early", F.lit(0)) / F.lit(early_days))
-    return out.select(
+    return grid.join(per_hour, ["region_id", "hour"], "left").select(
         "region_id",
         F.date_add(last_day, 1).alias("forecast_date"),
         F.col("hour").cast("int"),
         F.coalesce(F.round("_mean", 2), F.lit(0)).cast(money).alias("forecast_consumption"),
         F.coalesce(F.col("_last"), F.lit(0)).cast(money).alias("same_hour_last_day"),
-        F.round(trend, 2).cast(money).alias("trend_per_day"),
-        F.lit(history_days).alias("history_days"),
     )

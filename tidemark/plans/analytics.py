@@ -40,10 +40,12 @@ def approx_distinct_bidders_daily(spark: SparkSession, data_dir: str) -> DataFra
     return approx.approx_distinct(bids, ["day"], "bidder", "approx_bidders")
 
 
-def region_load_forecast(spark: SparkSession, data_dir: str, history_days: int = forecast.HISTORY_DAYS) -> DataFrame:
-    """Next-day hourly consumption per region from the last ``history_days`` days."""
+def region_load_forecast(
+    spark: SparkSession, data_dir: str, half_life_days: float = forecast.HALF_LIFE_DAYS
+) -> DataFrame:
+    """Next-day hourly consumption per region from the whole history, recent days weighing most."""
     detail = PowerWarehouse(spark, data_dir).detail()
-    return forecast.seasonal_forecast(forecast.hourly_history(detail), history_days)
+    return forecast.seasonal_forecast(forecast.hourly_history(detail), half_life_days)
 
 
 def late_reading_audit(

@@ -1,7 +1,6 @@
-"""Relational sources and the keyed relational serving sink (JDBC).
+"""The keyed relational serving sink (JDBC).
 
-Reads split a table into key ranges read by parallel tasks.  The upsert sink
-writes a batch to a staging table in chunks of ``batchsize`` rows, then merges
+It writes a batch to a staging table in chunks of ``batchsize`` rows, then merges
 the staging table into the target by key in one statement on the database.
 """
 
@@ -10,46 +9,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 FLUSH_ROWS = 1000
 RETRIES = 3
 
 
-def read_jdbc(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str,
-    lower_bound: int,
-    upper_bound: int,
-    num_partitions: int,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """Read ``table`` in ``num_partitions`` ranges of ``partition_column``.
-
-    The bounds only set the stride; rows outside them land in the first and
-    last ranges, so nothing is lost.
-    """
-    return spark.read.jdbc(
-        url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
-        numPartitions=num_partitions, properties=properties or {},
-    )
-
-
-def key_ranges(lower: int, upper: int, num_partitions: int) -> list[tuple[int | None, int | None]]:
-    """The ranges a partitioned JDBC read uses: open-ended first and last."""
-    stride = max(1, (upper - lower) // num_partitions)
-    bounds = [lower + i * stride for i in range(1, num_partitions)]
-    ranges: list[tuple[int | None, int | None]] = []
-    prev: int | None = None
-    for b in bounds:
-        ranges.append((prev, b))
-        prev = b
-    ranges.append((prev, None))
-    return ranges
-
-
 def merge_statement(target: str, staging: str, columns: Sequence[str], key: Sequence[str]) -> str:
     """``INSERT ... ON CONFLICT (key) DO UPDATE`` from the staging table (PostgreSQL)."""
     cols = ", ".join(columns)
