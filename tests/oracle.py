@@ -16,6 +16,7 @@ SQL_DIR = Path(tidemark.plans.__file__).resolve().parent / "sql"
 TABLES = (
     "power_users", "user_changes", "meter_readings", "auction_events", "rec_feed",
     "impression_feed", "click_feed", "monitor_samples", "op_timings",
+    "settlement_readings", "serving_updates",
 )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import power, serving
 from tidemark.sources.jdbc import merge_statement
+from tidemark.sources.tables import read_feed
 
 
 def _rows(df):
@@ -35,8 +36,33 @@ def test_touch_update_changes_only_listed_users(spark, sf0001):
 
 
 def test_insert_defaults_fill_only_omitted_columns(spark, sf0001):
-    out = power.user_insert_defaults(spark, sf0001, now=datetime(2030, 1, 1)).collect()
-    assert out and all(r.create_time == datetime(2030, 1, 1) and r.update_time == datetime(2030, 1, 1) for r in out)
+    now = datetime(2030, 1, 1)
+    feed = read_feed(spark, sf0001, "user_changes").where("op = 'I'")
+    out = power.user_insert_defaults(spark, sf0001, omitted=["update_time", "phone"], now=now).collect()
+    assert len(out) == feed.select("user_id").distinct().count()
+    assert all(r.update_time == now and r.phone is None for r in out)
+    latest = {r.user_id: r.create_time for r in feed.orderBy("change_seq").collect()}
+    assert {r.user_id: r.create_time for r in out} == latest
+
+
+def test_bills_hold_every_priced_reading_of_known_users_once(spark, sf0001):
+    bills = power.monthly_power_bills(spark, sf0001)
+    known = power.ods_user_ingest(spark, sf0001).select("user_id")
+    dated = power.ods_reading_ingest(spark, sf0001).where("consumption_date IS NOT NULL").select("consumption_id")
+    priced = power.reading_tariff_pricing(spark, sf0001).join(known, "user_id").join(dated, "consumption_id")
+    expected = priced.agg(F.count("*"), F.sum("priced_cost")).first()
+    assert tuple(bills.agg(F.sum("readings"), F.sum("billed_cost")).first()) == tuple(expected)
+    assert bills.count() == bills.select("user_id", "month").distinct().count()
+
+
+def test_layers_reconcile(spark, sf0001):
+    days = power.layer_reconciliation(spark, sf0001).collect()
+    assert any(r.day is None for r in days) and len(days) > 20
+    for r in days:
+        assert r.raw_consumption == r.detail_consumption
+        assert r.stats_consumption == r.dashboard_consumption
+        assert r.lost_consumption == r.raw_consumption - r.dashboard_consumption
+        assert r.day is None or r.ranking_consumption == r.raw_consumption
 
 
 def test_id_assignment_is_consecutive_above_the_maximum(spark, sf0001):
@@ -66,7 +92,6 @@ def test_merge_statement_updates_all_but_the_key():
 def test_quarantine_keeps_whole_rows_and_passes_valid_rows_unchanged(spark, odd):
     from tidemark.operators.quality import split_quality
     from tidemark.plans import analytics
-    from tidemark.sources.tables import read_feed
 
     changes = read_feed(spark, odd, "meter_readings").distinct()
     valid, bad = split_quality(changes)
@@ -78,7 +103,6 @@ def test_quarantine_keeps_whole_rows_and_passes_valid_rows_unchanged(spark, odd)
 
 def test_event_quarantine_reasons_cover_every_unusable_event(spark, odd):
     from tidemark.plans import auction
-    from tidemark.sources.tables import read_feed
 
     events = read_feed(spark, odd, "auction_events")
     reasons = {r.reason for r in auction.event_stream_validation(spark, odd).collect()}

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators.joins import delta_join, enrich, join_unique, user_defaults, bids_with_auctions
 from tidemark.plans import power
+from tidemark.plans.warehouse import PowerWarehouse, stored_warehouse
+from tidemark.sources.store import KeyedStore
 
 
 def test_hot_key_split_join_equals_plain_join(spark):
@@ -52,7 +54,7 @@ def test_delta_join_covers_both_sides_changes(spark):
 
 
 def test_store_write_is_bucketed_and_lookup_reads_one_bucket(spark, sf001):
-    wh = power.PowerWarehouse(spark, sf001)
+    wh = stored_warehouse(spark, sf001)
     wh.ods_users()
     setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
     before = spark.conf.get(setting)
@@ -67,7 +69,7 @@ def test_store_write_is_bucketed_and_lookup_reads_one_bucket(spark, sf001):
 
 
 def test_dashboard_plan_has_no_python_or_cartesian_steps(spark, sf001):
-    wh = power.PowerWarehouse(spark, sf001)
+    wh = stored_warehouse(spark, sf001)
     for df in (power.region_window_stats(spark, sf001), wh.dashboard(), power.reading_tariff_pricing(spark, sf001)):
         text = df._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
@@ -86,3 +88,37 @@ def test_auction_lookup_returns_only_that_auction(spark, sf001):
     df = auction.auction_bids_lookup(spark, sf001, auction_id=10000000000)
     assert df.count() > 0
     assert df.where(F.col("auction") != 10000000000).count() == 0
+
+
+def _databases(spark):
+    return {d.name for d in spark.catalog.listDatabases()}
+
+
+def test_reports_write_no_table(spark, sf0001):
+    before = _databases(spark)
+    assert power.newest_readings(spark, sf0001).count() == 10
+    assert power.region_active_users(spark, sf0001).count() > 0
+    assert _databases(spark) == before
+
+
+def test_later_job_reads_the_stored_layer(spark, sf0001):
+    first = stored_warehouse(spark, sf0001)
+    rows = first.ods_readings().count()
+    later = PowerWarehouse(spark, "no such folder", store=KeyedStore(spark, database=first.store.database))
+    assert later.ods_readings().count() == rows
+
+
+def test_several_tasks_write_a_hot_bucket(spark):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(200000, numPartitions=8).select(
+        F.lit(7).cast("bigint").alias("auction"), F.col("id").alias("bidder"), F.xxhash64("id").alias("price"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.BID.fields[3:]],
+    )
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "256k")
+    try:
+        written = KeyedStore(spark, "hot").write(rows, schemas.BID_TABLE)
+    finally:
+        spark.conf.set(setting, before)
+    assert written.count() == 200000
+    assert len(written.inputFiles()) > 1

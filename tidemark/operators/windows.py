@@ -7,7 +7,7 @@ event-time window drops them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,11 @@ SUM_TYPE = T.DecimalType(38, 2)
 AVG_TYPE = T.DecimalType(35, 2)
 
 
+def user_order() -> list[Column]:
+    """Largest consumer first; missing totals, and on ties missing users, last."""
+    return [F.col("total_consumption").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
+
+
 def exact_mean_2dp(column: str):
     """Mean of the non-NULL values, rounded half away from zero to 2 places.
 
@@ -120,8 +125,7 @@ def rank_users(totals: DataFrame) -> DataFrame:
     and window; a (region, window) holding a large share of them (one region
     with most users, over long windows) is numbered across many tasks.
     """
-    order = [F.col("total_consumption").desc_nulls_last(), F.col("user_id").asc_nulls_last()]
-    ranked = group_row_number(totals, ["stat_date", "region_id"], order, "ranking")
+    ranked = group_row_number(totals, ["stat_date", "region_id"], user_order(), "ranking")
     return ranked.withColumn("ranking", F.col("ranking").cast("bigint")).select(
         "user_id", "user_name", "region_id", "region_name", "stat_date", "total_consumption",
         "total_cost", "ranking",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,12 @@ from tidemark.config import (
 from tidemark.functions.columns import now_column, tariff_rate
 from tidemark.operators import keyed, windows
 from tidemark.operators.constraints import violations
+from tidemark.operators.joins import enrich, join_unique, user_defaults
+from tidemark.operators.ordered import group_row_number
 from tidemark.operators.sequence import assign_ids
-from tidemark.plans.warehouse import PowerWarehouse, fold_readings, fold_users
+from tidemark.plans.warehouse import (
+    PowerWarehouse, fold_readings, fold_users, stored_warehouse,
+)
 from tidemark.sources.store import KeyedStore
 from tidemark.sources.tables import read_feed
 
@@ -32,12 +36,12 @@ from tidemark.sources.tables import read_feed
 
 def ods_user_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current users: the snapshot plus the change feed, deletes ignored; bucketed by user_id."""
-    return PowerWarehouse(spark, data_dir).ods_users()
+    return stored_warehouse(spark, data_dir).ods_users()
 
 
 def ods_reading_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings: the latest I/U change per reading, deletes ignored; bucketed by id."""
-    return PowerWarehouse(spark, data_dir).ods_readings()
+    return stored_warehouse(spark, data_dir).ods_readings()
 
 
 def user_cdc_apply_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +95,7 @@ def reading_compaction(
 
 def dwd_detail_build(spark: SparkSession, data_dir: str, now: datetime | None = DEFAULT_NOW) -> DataFrame:
     """Every current reading with its user's name, region and type (unknowns filled in)."""
-    return PowerWarehouse(spark, data_dir, now=now).detail()
+    return stored_warehouse(spark, data_dir, now=now).detail()
 
 
 def orphan_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,10 +110,8 @@ def orphan_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_tariff_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each current reading by its user's class and recompute the after-meter value."""
     wh = PowerWarehouse(spark, data_dir)
-    detail = wh.detail().select("consumption_id", "user_id", "usage_type", "consumption_amount")
-    meters = wh.ods_readings().select("consumption_id", "meter_reading_before")
-    # Both tables are bucketed by consumption_id: the join needs no shuffle.
-    joined = detail.join(meters, "consumption_id", "left")
+    users = wh.ods_users().select("user_id", "usage_type")
+    joined = enrich(wh.ods_readings(), users, "user_id", user_defaults())
     rate = tariff_rate("usage_type")
     return joined.select(
         "consumption_id", "user_id", "usage_type", rate.alias("tariff_rate"),
@@ -161,18 +163,18 @@ def region_peak_hour(spark: SparkSession, data_dir: str, size: str = DEFAULT_WIN
 
 def dws_region_stats_build(spark: SparkSession, data_dir: str, size: str = DEFAULT_WINDOW) -> DataFrame:
     """Keyed region stats, one row per (region_id, stat_date); bucketed by region_id."""
-    return PowerWarehouse(spark, data_dir, size=size).region_stats()
+    return stored_warehouse(spark, data_dir, size=size).region_stats()
 
 
 def dws_user_ranking_build(spark: SparkSession, data_dir: str, size: str = DEFAULT_WINDOW) -> DataFrame:
     """Keyed user ranking per region and window; bucketed by user_id."""
-    return PowerWarehouse(spark, data_dir, size=size).user_ranking()
+    return stored_warehouse(spark, data_dir, size=size).user_ranking()
 
 
 def region_top_user(spark: SparkSession, data_dir: str, size: str = DEFAULT_WINDOW) -> DataFrame:
     """Largest consumer of each region and window (ranking 1)."""
-    ranking = PowerWarehouse(spark, data_dir, size=size).user_ranking()
-    return ranking.where(F.col("ranking") == 1).select(
+    totals = windows.user_totals(PowerWarehouse(spark, data_dir).detail(), size)
+    return windows.top_rows(totals, ["region_id", "stat_date"], windows.user_order(), 1).select(
         "region_id", "stat_date", "user_id", "user_name", "total_consumption"
     )
 
@@ -205,7 +207,7 @@ def power_dashboard(
 ) -> DataFrame:
     """The dashboard: per region and window, totals, users, average, peak hour, largest
     reading and top consumer.  Builds and stores every layer in order."""
-    return PowerWarehouse(spark, data_dir, size=size, now=now).dashboard()
+    return stored_warehouse(spark, data_dir, size=size, now=now).dashboard()
 
 
 def power_dashboard_daily(
@@ -261,7 +263,7 @@ def user_delete_cascade(
     """
     if mode not in ("cascade", "restrict"):
         raise ValueError("mode must be 'cascade' or 'restrict'")
-    wh = PowerWarehouse(spark, data_dir)
+    wh = stored_warehouse(spark, data_dir)
     users, readings = wh.ods_users(), wh.ods_readings()
     listed = F.col("user_id").isin(*[int(i) for i in ids])
     if mode == "restrict":
@@ -289,25 +291,26 @@ def reading_id_assignment(
 
 
 def user_insert_defaults(
-    spark: SparkSession, data_dir: str, now: datetime | None = DEFAULT_NOW
+    spark: SparkSession,
+    data_dir: str,
+    omitted: Sequence[str] = ("create_time", "update_time"),
+    now: datetime | None = DEFAULT_NOW,
 ) -> DataFrame:
-    """Inserted users completed to the user schema with column defaults.
+    """Each user's latest insert without the ``omitted`` columns, completed to the user schema.
 
-    The insert rows of the change feed name the key and the user's attributes;
-    the times they omit default to ``now``, while a column they supplied keeps
-    its value, an explicit NULL included.
+    An omitted time defaults to ``now`` and any other omitted column to NULL; a
+    column that was supplied keeps its value, an explicit NULL included.
     """
     inserts = read_feed(spark, data_dir, "user_changes").where(F.col("op") == "I")
-    supplied = inserts.select(
-        "user_id", "user_name", "usage_type", "region_id", "region_name", "address", "phone"
-    ).distinct()
-    defaults = {"create_time": now_column(now), "update_time": now_column(now)}
-    return keyed.with_defaults(supplied, schemas.POWER_USERS, defaults)
+    supplied = [c for c in schemas.POWER_USERS.fieldNames() if c not in omitted]
+    latest = keyed.latest_by_key(inserts, ["user_id"], ["change_seq"], supplied)
+    defaults = {c: now_column(now) for c in ("create_time", "update_time") if c in omitted}
+    return keyed.with_defaults(latest, schemas.POWER_USERS, defaults)
 
 
 def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, not-null and foreign-key violation counts of the current users and readings."""
-    wh = PowerWarehouse(spark, data_dir)
+    wh = stored_warehouse(spark, data_dir)
     users, readings = wh.ods_users(), wh.ods_readings()
     user_rules = violations(users, "users", ["user_id"])
     reading_rules = violations(
@@ -320,7 +323,7 @@ def constraint_violation_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_point_lookup(spark: SparkSession, data_dir: str, user_id: int = DEFAULT_USER_ID) -> DataFrame:
     """One current user by key, reading only that key's bucket."""
-    wh = PowerWarehouse(spark, data_dir)
+    wh = stored_warehouse(spark, data_dir)
     wh.ods_users()
     return wh.store.lookup(schemas.ODS_USER.name, schemas.ODS_USER, user_id=user_id)
 
@@ -342,8 +345,6 @@ def region_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Daily totals are aggregated first, so the per-region window orders one row
     per day, however many readings a region has.
     """
-    from pyspark.sql import Window
-
     detail = PowerWarehouse(spark, data_dir).detail().where(F.col("consumption_date").isNotNull())
     daily = detail.groupBy("region_id", F.to_date("consumption_date").alias("day")).agg(
         F.sum("consumption_amount").cast(T.DecimalType(38, 2)).alias("consumption")
@@ -355,3 +356,75 @@ def region_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lag("consumption").over(w).alias("previous_consumption"),
         (F.col("consumption") - F.lag("consumption").over(w)).cast(T.DecimalType(38, 2)).alias("change"),
     )
+
+
+def _total(column: str):
+    """Sum of a column, 0 where there is nothing to add."""
+    return F.coalesce(F.sum(column), F.lit(0)).cast(windows.SUM_TYPE)
+
+
+def monthly_power_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill of each known user and month at the tariff of the user's class, against the recorded costs.
+
+    Readings without a time or a known user are in no bill.
+    """
+    wh = PowerWarehouse(spark, data_dir)
+    readings = wh.ods_readings().where(F.col("consumption_date").isNotNull())
+    users = wh.ods_users().select("user_id", "user_name", "usage_type")
+    priced = F.round(F.col("consumption_amount") * tariff_rate("usage_type"), 2)
+    rows = join_unique(readings, users, "user_id", "user_id").withColumn("priced_cost", priced)
+    bills = rows.groupBy("user_id", F.trunc("consumption_date", "month").alias("month")).agg(
+        F.max("user_name").alias("user_name"),
+        F.count(F.lit(1)).alias("readings"),
+        _total("consumption_amount").alias("total_consumption"),
+        _total("priced_cost").alias("billed_cost"),
+        _total("consumption_cost").alias("recorded_cost"),
+    )
+    difference = F.col("recorded_cost") - F.col("billed_cost")
+    return bills.withColumn("difference", difference.cast(windows.SUM_TYPE))
+
+
+def ranking_hot_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users of the bulk settlement ranked by consumption within each region and day.
+
+    One region may settle all its users on one day; such a group is numbered by
+    many tasks.  Readings without a user are ranked as one user, and those
+    without a region count for region 0.
+    """
+    readings = read_feed(spark, data_dir, "settlement_readings").where(F.col("consumption_date").isNotNull())
+    totals = readings.dropDuplicates(["reading_id"]).groupBy(
+        F.coalesce("region_id", F.lit(0)).alias("region_id"),
+        F.to_date("consumption_date").alias("stat_date"),
+        "user_id",
+    ).agg(
+        F.sum("consumption_amount").cast(windows.SUM_TYPE).alias("total_consumption"),
+        F.sum("consumption_cost").cast(windows.SUM_TYPE).alias("total_cost"),
+    )
+    ranked = group_row_number(totals, ["region_id", "stat_date"], windows.user_order(), "ranking")
+    return ranked.withColumn("ranking", F.col("ranking").cast("bigint"))
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Consumption per day in every stored layer, and what is lost on the way to the dashboard.
+
+    Reads the layers of ``database``, building those it lacks.
+    """
+    store = KeyedStore(spark, "power", database=database)
+    PowerWarehouse(spark, data_dir, store=store).dashboard()
+    layers = {
+        "raw": (schemas.ODS_READING, "consumption_date", "consumption_amount"),
+        "detail": (schemas.DWD_DETAIL, "consumption_date", "consumption_amount"),
+        "stats": (schemas.DWS_REGION, "stat_date", "total_consumption"),
+        "ranking": (schemas.DWS_RANKING, "stat_date", "total_consumption"),
+        "dashboard": (schemas.ADS_DASHBOARD, "stat_date", "total_consumption"),
+    }
+    daily = None
+    for layer, (spec, time, amount) in layers.items():
+        sums = store.table(spec.name).groupBy(F.to_date(time).alias("day")).agg(
+            F.sum(amount).cast(windows.SUM_TYPE).alias(f"{layer}_consumption")
+        )
+        daily = sums if daily is None else daily.unionByName(sums, allowMissingColumns=True)
+    columns = [f"{layer}_consumption" for layer in layers]
+    per_day = daily.groupBy("day").agg(*[_total(c).alias(c) for c in columns])
+    lost = F.col("raw_consumption") - F.col("dashboard_consumption")
+    return per_day.withColumn("lost_consumption", lost.cast(windows.SUM_TYPE))

@@ -1,8 +1,8 @@
 """The layered power warehouse: raw (ODS), detail (DWD), summary (DWS), dashboard (ADS).
 
-Each layer is written once as a keyed, bucketed table and read back by the
-layers above it, so the detail table that four consumers read is computed once
-and every layer stays queryable.
+Jobs that build a layer write it, and those below it, once as keyed, bucketed
+tables that later jobs open by name.  Reports that pass no store only compute
+what they return.
 """
 
 from __future__ import annotations
@@ -70,11 +70,17 @@ def dashboard_rows(
     )
 
 
+def stored_warehouse(spark: SparkSession, data_dir: str, **options) -> PowerWarehouse:
+    """A warehouse that keeps its layers in a new database."""
+    return PowerWarehouse(spark, data_dir, store=KeyedStore(spark, "power"), **options)
+
+
 class PowerWarehouse:
-    """Builds the warehouse layers from the landed feeds in ``data_dir``, in order.
+    """The warehouse layers over the landed feeds in ``data_dir``.
 
-    Every layer method writes its table on first use and returns the stored
-    table; later calls reuse it.
+    With a ``store``, a layer method returns the stored table, writing it first
+    if the store has none.  Without one the layer is computed within the query
+    that reads it, and nothing is written.
     """
 
     def __init__(
@@ -89,7 +95,7 @@ class PowerWarehouse:
         self.data_dir = data_dir
         self.size = size
         self.now = now
-        self.store = store or KeyedStore(spark, "power")
+        self.store = store
         self._built: dict[str, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
@@ -97,6 +103,10 @@ class PowerWarehouse:
         return read_feed(self.spark, self.data_dir, name)
 
     def _layer(self, spec: schemas.TableSpec, build) -> DataFrame:
+        if self.store is None:
+            return build()
+        if spec.name not in self._built and self.store.has(spec.name):
+            self._built[spec.name] = self.store.table(spec.name)
         if spec.name not in self._built:
             self._built[spec.name] = self.store.write(build(), spec)
             for df in self._cached:
@@ -127,10 +137,11 @@ class PowerWarehouse:
 
     def user_ranking(self) -> DataFrame:
         def build() -> DataFrame:
-            # The totals feed the hot-group check and the numbering: keep them
-            # for the duration of this layer's write.
-            totals = windows.user_totals(self.detail(), self.size).persist()
-            self._cached.append(totals)
+            totals = windows.user_totals(self.detail(), self.size)
+            if self.store:
+                # The totals feed the hot-group check and the numbering: keep
+                # them for the duration of this layer's write.
+                self._cached.append(totals.persist())
             return windows.rank_users(totals)
 
         return self._layer(schemas.DWS_RANKING, build)

@@ -103,6 +103,12 @@ MONITOR_SAMPLES = _struct(
 )
 OP_TIMINGS = _struct("run_id BIGINT, op STRING, started_at TIMESTAMP_NTZ, latency_ms DOUBLE")
 
+SETTLEMENT_READINGS = _struct(
+    "reading_id BIGINT, user_id BIGINT, region_id INT, consumption_amount DECIMAL(10,2), "
+    "consumption_cost DECIMAL(10,2), consumption_date TIMESTAMP_NTZ"
+)
+SERVING_UPDATES = _struct("update_seq BIGINT, stat_date DATE, region_id INT, update_time TIMESTAMP_NTZ")
+
 DETAIL = _struct(
     "consumption_id BIGINT, user_id BIGINT, user_name STRING, consumption_amount DECIMAL(10,2), "
     "consumption_cost DECIMAL(10,2), consumption_date TIMESTAMP_NTZ, region_id INT, "

@@ -28,18 +28,27 @@ def bucket_count(spark: SparkSession, spec: TableSpec) -> int:
 
 
 class KeyedStore:
-    """A database of keyed tables written by one job run.
+    """A database of keyed tables.
 
-    ``root`` defaults to a fresh folder under the storage root, so no run ever
-    writes over a path that another plan is reading.
+    Without a name it is a new database in a fresh folder under the storage
+    root, so no run ever writes over a path that another plan is reading.  A
+    later job opens the same tables by passing ``database``.
     """
 
-    def __init__(self, spark: SparkSession, job: str = "warehouse", root: str | None = None):
+    def __init__(
+        self, spark: SparkSession, job: str = "warehouse", root: str | None = None, database: str | None = None
+    ):
         self.spark = spark
-        self.root = (root or new_run_dir(spark, job)).rstrip("/")
         safe = re.sub(r"[^0-9a-zA-Z_]", "_", job)
-        self.database = f"tm_{safe}_{uuid.uuid4().hex[:8]}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.root}'")
+        self.database = database or f"tm_{safe}_{uuid.uuid4().hex[:8]}"
+        if database and spark.catalog.databaseExists(database):
+            self.root = spark.catalog.getDatabase(database).locationUri.rstrip("/")
+            return
+        self.root = (root or new_run_dir(spark, job)).rstrip("/")
+        spark.sql(f"CREATE DATABASE {self.database} LOCATION '{self.root}'")
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -51,15 +60,16 @@ class KeyedStore:
         """Write ``df`` as the keyed table ``spec`` and return the stored table.
 
         Rows are hash-partitioned on the bucket key with the same function and
-        count as the buckets, so every task writes one file per bucket and each
-        bucket is one file; within a bucket rows are sorted by the key, which
-        lets Parquet min/max statistics skip row groups on point reads.
+        count as the buckets, so a bucket gets few files.  The rebalance lets
+        several tasks write a bucket that outgrows the advisory partition size,
+        such as one with a hot key.  Each file is sorted by the key, so Parquet
+        min/max statistics skip row groups on point reads.
         """
         name = name or spec.name
         n = bucket_count(self.spark, spec)
         rows = df.select(*spec.columns)
         (
-            rows.repartition(n, *[F.col(c) for c in spec.bucket_columns])
+            rows.hint("rebalance", n, *[F.col(c) for c in spec.bucket_columns])
             .write.mode("overwrite")
             .format("parquet")
             .bucketBy(n, *spec.bucket_columns)

@@ -21,6 +21,8 @@ FEEDS = {
     "click_feed": schemas.CLICK_FEED,
     "monitor_samples": schemas.MONITOR_SAMPLES,
     "op_timings": schemas.OP_TIMINGS,
+    "settlement_readings": schemas.SETTLEMENT_READINGS,
+    "serving_updates": schemas.SERVING_UPDATES,
 }
 
 
