@@ -125,6 +125,17 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert dict(zip(mixed.doc_id, mixed.copies)) == dict(zip(again.doc_id, again.copies))
 
 
+def test_running_sums_cross_blocks_of_slots(spark):
+    rows = [(pattern, slot, slot % 7, 1 + slot % 3) for pattern in (1, 2) for slot in range(0, 5000, 331 * pattern)]
+    slots = spark.createDataFrame(rows, "pattern bigint, slot bigint, words bigint, docs bigint")
+    expected = {
+        (p, s, sum(r[2] for r in rows if r[0] == p and r[1] <= s), words,
+         sum(r[3] for r in rows if r[0] == p and r[1] < s))
+        for p, s, words, _ in rows
+    }
+    assert {tuple(row) for row in mixing.with_running_sums(slots).collect()} == expected
+
+
 def test_word_tokenizer_equals_the_tokenizer():
     texts = ["it's I'M we'll", "a b c\u0085d", "x\x1cy \x1f z", "ΣΑΣ ΟΔΟΣ", "İstanbul K Å éa", "日本語 テスト。中文abc",
              "ok!! ...$$ 12 3a4 ²½", "<|endoftext|> hi", "a\x00b ​", "ﬁ ǅ ß ẞ", "", " \n ", None]

@@ -27,6 +27,7 @@ WEIGHTS = (1, 2, 3)  # of the sources in order, repeating
 MOST_COPIES = 3
 SEED = 20240115
 SLOTS = 1 << 20  # equal ranges of the tickets
+BLOCK_SLOTS = 1 << 10
 POOL = 1000  # documents of a pattern that may close its last gap
 
 Pattern = tuple[str | None, ...]
@@ -145,9 +146,7 @@ def mix_plan(docs: DataFrame, members: Column, weights: tuple[int, ...] = WEIGHT
     # The first slot whose documents no longer fit, and the documents that come from there on.
     slots = units.groupBy("pattern", slot_of(F.col("ticket")).alias("slot")).agg(
         F.sum("size").alias("words"), F.count("*").alias("docs"))
-    upto = Window.partitionBy("pattern").orderBy("slot")
-    slots = slots.select("pattern", "slot", F.sum("words").over(upto).alias("upto"), "words",
-                         (F.sum("docs").over(upto) - F.col("docs")).alias("earlier"))
+    slots = with_running_sums(slots)
     bounds = (
         slots.join(F.broadcast(plan), "pattern").where(F.col("upto") > F.col("gap"))
         .groupBy("pattern").agg(F.min(F.struct("slot", "earlier", (F.col("gap") - F.col("upto") + F.col("words")).alias("gap"))).alias("x"))
@@ -164,6 +163,25 @@ def mix_plan(docs: DataFrame, members: Column, weights: tuple[int, ...] = WEIGHT
     return plan.drop("gap").join(bounds, "pattern", "left").join(picked, "pattern", "left")
 
 
+def with_running_sums(slots: DataFrame) -> DataFrame:
+    """``slots`` with ``upto``, a pattern's words up to each slot, and ``earlier``, its documents before it.
+
+    Sums run within blocks of slots, then over the totals of the blocks, so no
+    task reads all slots of a large pattern.
+    """
+    slots = slots.withColumn("block", F.floor(F.col("slot") / BLOCK_SLOTS))
+    blocks = slots.groupBy("pattern", "block").agg(F.sum("words").alias("words"), F.sum("docs").alias("docs"))
+    before = Window.partitionBy("pattern").orderBy("block")
+    blocks = blocks.select("pattern", "block", (F.sum("words").over(before) - F.col("words")).alias("words_before"),
+                           (F.sum("docs").over(before) - F.col("docs")).alias("docs_before"))
+    within = Window.partitionBy("pattern", "block").orderBy("slot")
+    sums = slots.select("pattern", "block", "slot", "words", F.sum("words").over(within).alias("upto"),
+                        (F.sum("docs").over(within) - F.col("docs")).alias("earlier"))
+    return sums.join(blocks, ["pattern", "block"]).select(
+        "pattern", "slot", (F.col("upto") + F.col("words_before")).alias("upto"), "words",
+        (F.col("earlier") + F.col("docs_before")).alias("earlier"))
+
+
 def pattern_of(members: Column) -> Column:
     return F.xxhash64(F.array_sort(F.array_distinct(members)))
 
