@@ -62,3 +62,37 @@ def test_changed_rows_with_a_null_key_are_found(spark, tmp_path):
     row = spark.createDataFrame([tuple(values.get(name) for name in schema.names)], schema)
     log.write_batch(row, 0)
     assert log.current_of(row).count() == 1
+
+
+def _log_rows(spark, log, user_ids, seq):
+    values = [{"region_id": 1, "stat_date": DAY, "user_id": u, "_op": "U", "_seq": seq} for u in user_ids]
+    return spark.createDataFrame([tuple(v.get(name) for name in log.change_schema.names) for v in values], log.change_schema)
+
+
+def test_readers_see_completed_batches_only(spark, tmp_path):
+    from tidemark.streaming.changelog import ChangeLog, Commits
+
+    commits = Commits(spark, str(tmp_path))
+    log = ChangeLog(spark, str(tmp_path / "ranking"), schemas.DWS_RANKING, commits)
+    log.write_batch(_log_rows(spark, log, [1], 0), 0)
+    assert log.current().count() == 0
+    commits.mark(0)
+    log.write_batch(_log_rows(spark, log, [2, 3], 1), 1)
+    assert [row.user_id for row in log.current().collect()] == [1]
+    commits.mark(1)
+    assert log.current().count() == 3
+
+
+def test_batch_retried_after_its_compaction(spark, tmp_path):
+    from tidemark.streaming.changelog import ChangeLog
+
+    log = ChangeLog(spark, str(tmp_path / "ranking"), schemas.DWS_RANKING)
+    for batch, users in enumerate([[1], [1, 2]]):
+        log.write_batch(_log_rows(spark, log, users, batch), batch)
+    log.compact(1)
+    reader = log.current()
+    log.write_batch(_log_rows(spark, log, [1, 2], 1), 1)
+    log.compact(1)
+    log.write_batch(_log_rows(spark, log, [3], 2), 2)
+    assert sorted(row.user_id for row in reader.collect()) == [1, 2]
+    assert sorted(row.user_id for row in log.current().collect()) == [1, 2, 3]

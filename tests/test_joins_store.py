@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.operators.joins import delta_join, enrich, join_unique, user_defaults, bids_with_auctions
+from tidemark.operators.joins import delta_join, enrich, join_unique, unmatched, user_defaults, bids_with_auctions
 from tidemark.plans import power
 from tidemark.plans.warehouse import PowerWarehouse, stored_warehouse
 from tidemark.sources.store import KeyedStore
@@ -22,6 +22,24 @@ def test_hot_key_split_join_equals_plain_join(spark):
         assert split == plain
 
 
+def test_rows_with_a_null_key_skip_the_join(spark):
+    fact = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    dim = spark.range(40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("w"))
+    joined = join_unique(fact, dim, "k", "k", "left", share=0.5)
+    assert joined.orderBy("v").collect() == fact.join(dim, "k", "left").select("k", "v", "w").orderBy("v").collect()
+    # One branch of the union holds the rows without a key and no join.
+    branches = joined._jdf.queryExecution().optimizedPlan().children()
+    plans = [branches.apply(i).toString() for i in range(branches.size())]
+    assert sorted("Join" in plan for plan in plans) == [False, True]
+
+
+def test_unmatched_equals_anti_join(spark):
+    fact = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.col("id") % 50).alias("k"), F.col("id").alias("v"))
+    dim = spark.range(40).select(F.col("id").alias("n"), (F.col("id") * 10).alias("v"))
+    expected = fact.join(dim.select(F.col("n").alias("k")), "k", "left_anti").orderBy("v").collect()
+    assert unmatched(fact, dim, "k", "n").orderBy("v").collect() == expected
+
+
 def test_enrich_keeps_unmatched_and_null_keys(spark):
     fact = spark.createDataFrame([(1, 1), (2, None), (3, 99)], "consumption_id BIGINT, user_id BIGINT")
     dim = spark.createDataFrame([(1, None, 5, "r", "工业")], "user_id BIGINT, user_name STRING, region_id INT, region_name STRING, usage_type STRING")

@@ -162,3 +162,36 @@ def test_watermarked_stats_drop_rows_of_closed_windows(spark):
     assert got[0] == Decimal("1.00")          # the late 4.00 was dropped
     assert got[10] == Decimal("2.00") and got[30] == Decimal("8.00")
     assert 40 not in got                      # still open: no watermark has passed it
+
+
+def test_replayed_feed_drops_late_readings_and_counts_restated_ones_once(spark, tmp_path):
+    from datetime import datetime, timedelta
+    from decimal import Decimal
+
+    from tidemark import schemas
+    from tidemark.streaming.jobs import watermarked_region_stats_stream
+
+    start = datetime(2024, 1, 1)
+
+    def reading(seq, op, reading_id, second, amount):
+        time = start + timedelta(seconds=second)
+        return (seq, op, reading_id, 1, Decimal(amount), Decimal(amount), time, None, None, None, time)
+
+    readings = [
+        reading(1, "I", 1, 1, 1), reading(2, "I", 2, 12, 2),
+        reading(3, "U", 2, 12, 3), reading(4, "I", 3, 30, 8),   # reading 2 is restated while its window is open
+        reading(5, "I", 4, 2, 4), reading(6, "I", 5, 60, 16),   # reading 4 comes after [0, 5) closed
+    ]
+    user = (1, "u", "工业", 7, "old", None, None, None, None)
+    moved = (1, "U", start, 1, "u", "工业", 8, "new", None, None, None, None)
+    feeds = {
+        "power_users": ([user], schemas.POWER_USERS),
+        "user_changes": ([moved], schemas.USER_CHANGES),
+        "meter_readings": (readings, schemas.METER_READINGS),
+    }
+    for name, (rows, schema) in feeds.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    rows = watermarked_region_stats_stream(spark, str(tmp_path), portions=3).collect()
+    assert {row.region_id for row in rows} == {8}
+    assert {row.stat_date.second: row.total_consumption for row in rows} == {0: 1, 10: 3, 30: 8}
+    assert {row.user_count for row in rows} == {1}

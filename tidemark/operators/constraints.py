@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.joins import join_unique
+
 
 def violations(
     df: DataFrame,
@@ -37,7 +39,7 @@ def violations(
     for i, (rule, (parent, fk, pk)) in enumerate(parents.items()):
         mark = f"_has_parent_{i}"
         keys = parent.select(F.col(pk).alias(fk)).distinct().withColumn(mark, F.lit(True))
-        checked = checked.join(keys, fk, "left")
+        checked = join_unique(checked, keys, fk, fk, "left")
         flags[rule] = F.col(fk).isNotNull() & F.col(mark).isNull()
     for rule, column in required.items():
         flags[rule] = F.col(column).isNull()

@@ -43,8 +43,9 @@ def join_unique(
     bucketed join.  The hot keys are found by one aggregation and collected:
     at most ``1 / share`` of them exist, a bound that holds for any data size.
     Their fact rows join their (at most ``1 / share``) dimension rows by
-    broadcast; the rest takes the planner's normal path.  The output has the
-    columns of ``fact`` then those of ``dim`` except ``dim_key``.
+    broadcast; rows with a NULL key match nothing and skip the join; the rest
+    takes the planner's normal path.  The output has the columns of ``fact`` then
+    those of ``dim`` except ``dim_key``.
     ``share=None`` skips the split, for inputs already narrowed to few keys or
     for streaming inputs.
     """
@@ -56,12 +57,22 @@ def join_unique(
     if share is None:
         return fact.join(renamed, fact_key, how).select(*columns)
     hot = [row[0] for row in hot_keys(fact, fact_key, share).collect()]
-    if not hot:
-        return fact.join(renamed, fact_key, how).select(*columns)
+    keyed = fact.where(F.col(fact_key).isNotNull())
     is_hot = F.col(fact_key).isin(hot)
-    cold = fact.where(~F.coalesce(is_hot, F.lit(False))).join(renamed, fact_key, how)
-    warm = fact.where(is_hot).join(F.broadcast(renamed.where(is_hot)), fact_key, how)
-    return cold.select(*columns).unionByName(warm.select(*columns))
+    joined = (keyed.where(~is_hot) if hot else keyed).join(renamed, fact_key, how).select(*columns)
+    if hot:
+        warm = keyed.where(is_hot).join(F.broadcast(renamed.where(is_hot)), fact_key, how)
+        joined = joined.unionByName(warm.select(*columns))
+    if how == "left":
+        nothing = [F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_cols]
+        joined = joined.unionByName(fact.where(F.col(fact_key).isNull()).select(*fact.columns, *nothing))
+    return joined
+
+
+def unmatched(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
+    """Rows of ``fact`` without a row in ``dim``, NULL keys included; joined as in ``join_unique``."""
+    known = dim.select(dim_key, F.lit(True).alias("_known"))
+    return join_unique(fact, known, fact_key, dim_key, "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def enrich(

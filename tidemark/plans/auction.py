@@ -9,7 +9,7 @@ from tidemark import schemas
 from tidemark.config import DEFAULT_AUCTION_ID
 from tidemark.operators import events as ev
 from tidemark.operators import keyed
-from tidemark.operators.joins import bids_with_auctions
+from tidemark.operators.joins import bids_with_auctions, unmatched
 from tidemark.sources.store import KeyedStore
 from tidemark.sources.tables import read_feed
 
@@ -79,9 +79,7 @@ def auction_bids_lookup(spark: SparkSession, data_dir: str, auction_id: int = DE
 def bid_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current bids whose auction never appeared."""
     tables = AuctionTables(spark, data_dir)
-    missing = tables.bids().join(
-        tables.auctions().select(F.col("id").alias("auction")), "auction", "left_anti"
-    )
+    missing = unmatched(tables.bids(), tables.auctions(), "auction", "id")
     return missing.select("auction", "bidder", "price", "dateTime")
 
 

@@ -22,7 +22,7 @@ from tidemark.config import (
 from tidemark.functions.columns import now_column, tariff_rate
 from tidemark.operators import keyed, windows
 from tidemark.operators.constraints import violations
-from tidemark.operators.joins import enrich, join_unique, user_defaults
+from tidemark.operators.joins import enrich, join_unique, unmatched, user_defaults
 from tidemark.operators.ordered import group_row_number
 from tidemark.operators.sequence import assign_ids
 from tidemark.plans.warehouse import (
@@ -102,7 +102,7 @@ def orphan_reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current readings whose non-NULL user id has no user."""
     wh = PowerWarehouse(spark, data_dir)
     readings = wh.ods_readings().where(F.col("user_id").isNotNull())
-    return readings.join(wh.ods_users().select("user_id"), "user_id", "left_anti").select(
+    return unmatched(readings, wh.ods_users(), "user_id", "user_id").select(
         "consumption_id", "user_id", "consumption_date", "consumption_amount"
     )
 

@@ -23,18 +23,19 @@ from tidemark import schemas
 from tidemark.operators import events as ev
 from tidemark.operators import keyed
 from tidemark.operators.joins import JOINED_COLUMNS, bids_with_auctions, delta_join
-from tidemark.streaming.changelog import ChangeLog, Commits
+from tidemark.streaming.changelog import ChangeLog, Commits, compact_regularly
 from tidemark.streaming.power import cut
 
 
 class DeltaJoinStream:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bids = ChangeLog(spark, f"{self.root}/bid", schemas.BID_TABLE)
-        self.auctions = ChangeLog(spark, f"{self.root}/auction", schemas.AUCTION_TABLE)
-        self.joined = ChangeLog(spark, f"{self.root}/delta_join_sink", schemas.DELTA_JOIN_SINK)
+        self.compact_every = compact_every
         self.commits = Commits(spark, self.root)
+        self.bids = ChangeLog(spark, f"{self.root}/bid", schemas.BID_TABLE, self.commits)
+        self.auctions = ChangeLog(spark, f"{self.root}/auction", schemas.AUCTION_TABLE, self.commits)
+        self.joined = ChangeLog(spark, f"{self.root}/delta_join_sink", schemas.DELTA_JOIN_SINK, self.commits)
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
         return cut(df, f"{self.root}/_work/{name}")
@@ -68,6 +69,7 @@ class DeltaJoinStream:
             rows = touched.dropDuplicates(["auction", "bidder"])
             self.joined.write_batch(self.joined.upserts(rows, F.lit(b)), b)
             self.commits.mark(b)
+            compact_regularly([self.bids, self.auctions, self.joined], b, self.compact_every)
         finally:
             batch.unpersist()
 
