@@ -58,6 +58,32 @@ def test_near_duplicate_vectors_equal_brute_force(vectors):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found.values())
 
 
+@pytest.mark.parametrize("sending", [embeddings.SENDING, 1])
+def test_near_duplicates_in_a_clump_of_similar_vectors_are_found(spark, sending):
+    draw = np.random.default_rng(5)
+    rows = draw.normal(size=(6000, 64)) * 0.35 + draw.normal(size=64)  # cosine about 0.9, so few are linked
+    rows[:300] = rows[300:600] + draw.normal(size=(300, 64)) * 0.2
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    a, b = np.nonzero(np.triu(rows @ rows.T >= 0.95, 1))
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
+    found = {row.vec_id: row.component_id for row in embeddings.near_duplicate_vectors(frame, sending=sending).collect()}
+    missed = sum(found[i] != found[j] for i, j in zip(a.tolist(), b.tolist(), strict=True))
+    assert len(a) >= 300 and missed <= 0.005 * len(a)
+
+
+def test_passes_follow_from_how_crowded_the_vectors_are():
+    draw = np.random.default_rng(6)
+    spread = draw.normal(size=(500, 64))
+    clump = spread * 0.35 + draw.normal(size=64)
+    bits = []
+    for sample in (spread, clump):
+        passes, own = embeddings.cheapest_passes(3_000_000, sample / np.linalg.norm(sample, axis=1)[:, None])
+        assert (1 - (1 - np.arccos(0.95) / np.pi) ** own) ** passes <= 0.001
+        bits.append(own)
+    assert bits == [15, 0]  # where all are alike, comparing all pairs once costs least
+    assert embeddings.cheapest_passes(100, spread[:0]) == (1, 0)
+
+
 def test_empty_vector_tables(spark):
     frame = spark.createDataFrame([], VECTORS)
     assert topk.top_inner_products(frame, F.lit(True)).count() == 0

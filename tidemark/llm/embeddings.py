@@ -1,12 +1,13 @@
 """Near-duplicate embeddings, found by sorted projection passes.
 
 Equal vectors are joined first and compared once.  Each pass orders the vectors
-by a string of random hyperplane bits; near vectors share its first bits more
-often than not, so each is compared with its neighbours within a window.  Pairs
-whose cosine reaches the threshold are united across the passes.  The number of
-passes follows from the number of vectors, so that a pair at the threshold is
-missed with a chance of at most ``miss``.  The links of a vector are then
-counted exactly among the members of its component, tile by tile.
+by a string of random hyperplane bits, and all vectors with the same bits are
+compared, however many there are; large groups are cut into tiles for several
+tasks.  Pairs whose cosine reaches the threshold are united across the passes.
+The number of passes follows from the number of bits, so that a pair at the
+threshold is missed with a chance of at most ``miss`` wherever the vectors lie.
+How crowded they are decides only which number of bits costs least.  The links
+of a vector are then counted exactly among the members of its component.
 
 Defined results: vectors that are null or zero, or hold null or non-finite
 components, link with nothing; shorter vectors count as padded with zeros; rows
@@ -26,21 +27,35 @@ from tidemark.llm.common import connected, group_numbers, merge_roots, read_tabl
 from tidemark.llm.vectors import finite, matrix, packed_rows, unpacked, width_of
 
 COSINE = 0.95
-WINDOW = 128
 MISS = 0.001
-SIGNATURE_BITS = 64
+MOST_BITS = 62
 TILE_ROWS = 1024
+SENDING = 1000  # comparisons that take about as long as sending one vector to a task
+SAMPLE = 1000  # vectors whose angles show how crowded all are
 
 
-def passes_for(vectors: int, cosine: float = COSINE, window: int = WINDOW, miss: float = MISS) -> int:
-    """Passes after which a pair at the threshold was within one window with a chance of ``1 - miss``.
+def cheapest_passes(
+    vectors: int, sample: np.ndarray, cosine: float = COSINE, miss: float = MISS, tile_rows: int = TILE_ROWS,
+    sending: float = SENDING,
+) -> tuple[int, int]:
+    """Number of passes, and of bits in each, that miss a pair at the threshold with a chance of at most ``miss``.
 
-    A window holds the vectors that share about ``log2(vectors / window)`` bits;
-    a pair agrees on each bit with a chance of one minus its angle over pi.
+    Two vectors agree on a bit with a chance of one minus their angle over pi.
+    The angles within ``sample`` (rows of length one) tell how many vectors
+    share all bits of a pass, and so what it costs; no bits means one pass that
+    compares all pairs.
     """
-    bits = max(1.0, math.log2(max(vectors, 2) / window) + 1)
-    together = (1 - math.acos(cosine) / math.pi) ** bits
-    return math.ceil(math.log(miss) / math.log(1 - together))
+    pairs = np.triu_indices(len(sample), 1)
+    agree = 1 - np.arccos(np.clip((sample @ sample.T)[pairs], -1, 1)) / math.pi
+    linked = 1 - math.acos(min(cosine, 1.0)) / math.pi
+    shared, choices = np.ones(len(agree)), []
+    for bits in range(MOST_BITS + 1):
+        together = linked**bits
+        passes = 1 if together == 1 else math.ceil(math.log(miss) / math.log1p(-together))
+        near = vectors * shared.mean() if len(shared) else 0.0
+        choices.append((passes * (sending * (1 + near / tile_rows) + near / 2), passes, bits))
+        shared *= agree
+    return min(choices)[1:]
 
 
 def _unit_vectors(vectors: DataFrame, width: int) -> DataFrame:
@@ -60,54 +75,64 @@ def _unit_vectors(vectors: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(unit, "vec_id bigint, unit binary").withColumn("node", F.xxhash64("unit"))
 
 
-def _neighbour_links(units: DataFrame, width: int, passes: int, cosine: float, window: int, seed: int) -> DataFrame:
-    """``(node, root)``: links that connect all pairs found within the windows of all passes."""
+def _tiled(rows: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    """``rows`` with ``tile``, once for each pair of tiles (``first``, ``second``) that its group is compared in.
+
+    Rows equal in ``keys`` are a group; a large one is cut into tiles, and each
+    pair of tiles is compared by a task of its own.
+    """
+    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("tiles")).where("tiles > 1")
+    tiles = F.coalesce("tiles", F.lit(1).cast("bigint"))
+    tiled = rows.join(F.broadcast(large), keys, "left").withColumn("tile", F.pmod(F.xxhash64("node", F.lit(1)), tiles))
+    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), tiles - 1)))
+    tiled = tiled.withColumn("first", F.least("tile", "other")).withColumn("second", F.greatest("tile", "other"))
+    keys = [*keys, "first", "second"]
+    return tiled.drop("tiles", "other").repartition(*keys).sortWithinPartitions(*keys)
+
+
+def _neighbour_links(
+    units: DataFrame, width: int, passes: int, bits: int, cosine: float, seed: int, tile_rows: int
+) -> DataFrame:
+    """``(node, root)``: links that connect all pairs within the threshold that share the bits of a pass."""
+    keys = ["pass", "signature", "first", "second"]
 
     def signed(batches):
-        planes = np.random.default_rng(seed).normal(size=(passes, width, SIGNATURE_BITS))
         for batch in batches:
             values = unpacked(batch.column(1), width)
             for number in range(passes):
-                bits = np.packbits(values @ planes[number] > 0, axis=1)
+                planes = np.random.default_rng((seed, number)).normal(size=(width, bits))
+                signature = (values @ planes > 0) @ (1 << np.arange(bits))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(values), number)), pa.array([row.tobytes() for row in bits], pa.binary()),
-                     *batch.columns], ["pass", "signature", "node", "unit"])
+                    [pa.array(np.full(len(values), number)), pa.array(signature.astype(np.int64)), *batch.columns],
+                    ["pass", "signature", "node", "unit"])
 
     def compare(batches):
-        nodes, number, values = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, width))
-        for batch in batches:
-            # The last rows of a batch are the neighbours of the next one's first.
-            number = np.concatenate([number[-window:], batch.column(0).to_numpy()])
-            nodes = np.concatenate([nodes[-window:], batch.column(1).to_numpy()])
-            values = np.concatenate([values[-window:], unpacked(batch.column(2), width)])
-            roots, left, right = np.arange(len(nodes)), [], []
-            for start in range(0, len(nodes), window):
-                own, near = slice(start, start + window), slice(start, start + 2 * window)
-                a, b = np.nonzero(values[own] @ values[near].T >= cosine)
-                a, b = a + start, b + start
-                linked = (a < b) & (number[a] == number[b])
-                left.append(a[linked])
-                right.append(b[linked])
-            roots = merge_roots(roots, np.concatenate(left or [roots[:0]]), np.concatenate(right or [roots[:0]]))
-            linked = np.flatnonzero(roots != np.arange(len(nodes)))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[roots[linked]])], ["node", "root"])
-
-    rows = units.select("node", "unit").mapInArrow(signed, "pass bigint, signature binary, node bigint, unit binary")
-    ordered = rows.repartitionByRange("pass", "signature").sortWithinPartitions("pass", "signature")
-    return ordered.select("pass", "node", "unit").mapInArrow(compare, "node bigint, root bigint").distinct()
+        for table in whole_groups(batches, keys):
+            values, nodes, tile = unpacked(table["unit"], width), table["node"].to_numpy(), table["tile"].to_numpy()
+            first, second = table["first"].to_numpy(), table["second"].to_numpy()
+            starts = np.flatnonzero(np.diff(group_numbers(table, keys), prepend=-1))
+            found = [nodes[:0]], [nodes[:0]]
+            for start, end in zip(starts, [*starts[1:], len(nodes)], strict=True):
+                if end - start < 2:
+                    continue
+                left = start + np.flatnonzero(tile[start:end] == first[start])
+                right = start + np.flatnonzero(tile[start:end] == second[start])
+                a, b = np.nonzero(values[left] @ values[right].T >= cosine)
+                a, b = left[a] - start, right[b] - start
+                roots = merge_roots(np.arange(end - start), a[a != b], b[a != b])
+                linked = np.flatnonzero(roots != np.arange(end - start))
+                found[0].append(nodes[start + linked])
+                found[1].append(nodes[start + roots[linked]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(part)) for part in found], ["node", "root"])
+
+    rows = units.select("node", "unit").mapInArrow(signed, "pass bigint, signature bigint, node bigint, unit binary")
+    tiled = _tiled(rows, ["pass", "signature"], tile_rows).select(*keys, "tile", "node", "unit")
+    return tiled.mapInArrow(compare, "node bigint, root bigint").distinct()
 
 
 def _link_counts(members: DataFrame, width: int, cosine: float, tile_rows: int) -> DataFrame:
-    """``(node, links)``: members of the same component within the threshold, copies of the vector itself left out.
-
-    A large component is cut into tiles, and each pair of tiles is compared by a task of its own.
-    """
+    """``(node, links)``: members of the same component within the threshold, copies of the vector itself left out."""
     keys = ["root", "first", "second"]
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    tiled = members.join(sizes, "root").withColumn("tile", F.pmod(F.xxhash64("node", F.lit(1)), "tiles"))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
-    tiled = tiled.select("root", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
-                         "tile", "node", "copies", "unit")
 
     def count(batches):
         for table in whole_groups(batches, keys):
@@ -124,21 +149,23 @@ def _link_counts(members: DataFrame, width: int, cosine: float, tile_rows: int)
                 links[start:end] = near @ copies[start:end]
             yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(links)], ["node", "links"])
 
-    parts = tiled.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(count, "node bigint, links bigint")
+    tiled = _tiled(members, ["root"], tile_rows).select(*keys, "tile", "node", "copies", "unit")
+    parts = tiled.mapInArrow(count, "node bigint, links bigint")
     return parts.groupBy("node").agg(F.sum("links").alias("links"))
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, cosine: float = COSINE, window: int = WINDOW, miss: float = MISS, seed: int = 11,
-    tile_rows: int = TILE_ROWS,
+    vectors: DataFrame, cosine: float = COSINE, miss: float = MISS, seed: int = 11, tile_rows: int = TILE_ROWS,
+    sending: float = SENDING,
 ) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for each row of ``vectors`` (``vec_id``, ``embedding``)."""
     width = width_of(vectors)
     rows = stored(_unit_vectors(vectors, width), "embeddings")
     units = stored(rows.groupBy("node").agg(
         F.first("unit").alias("unit"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "embeddings")
-    passes = passes_for(units.count(), cosine, window, miss)
-    roots = connected(_neighbour_links(units, width, passes, cosine, window, seed), "embeddings-links")
+    sample = unpacked(units.orderBy("node").limit(SAMPLE).select("unit").toArrow()["unit"], max(width, 1))
+    passes, bits = cheapest_passes(units.count(), sample, cosine, miss, tile_rows, sending)
+    roots = connected(_neighbour_links(units, width, passes, bits, cosine, seed, tile_rows), "embeddings-links")
     roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = units.join(roots, "node")
     links = _link_counts(linked.select("root", "node", "copies", "unit"), width, cosine, tile_rows)
