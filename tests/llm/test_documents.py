@@ -193,6 +193,32 @@ def test_license_notices_are_told_apart(spark):
     assert {(row.doc_id, row.license, row.start) for row in found} == {(1, "MIT", 7), (2, "GPL-2.0", 0), (None, "CC-BY-NC-4.0", 0)}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+
+
+def notices_in(text: str) -> list[tuple[str, str]]:
+    found = licenses.NoticeFinder(licenses.NOTICES).find(text)
+    return [(license_id, text[start : start + length]) for start, length, license_id, *_ in found]
+
+
+@pytest.mark.parametrize("mark", ["", " * ", "# ", "rem "])
+def test_notices_may_be_wrapped_and_commented(mark):
+    for notice, license_id in ((MIT, "MIT"), (BSD, "BSD")):
+        text = "\n".join(mark + line for line in ["Some code", *notice.split("\n"), "More text"])
+        (found,) = notices_in(text)
+        assert found[0].startswith(license_id) and found[1].startswith(notice[:20])
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == simhash.without_near_duplicates(docs).count() == 0

@@ -1,9 +1,10 @@
-"""License notices in texts, recognised by how well known wordings compress them.
+"""License notices in texts, recognised by known wordings and how well these compress them.
 
-Lines and paragraphs that mention licensing are candidates.  Each is compressed
-once plainly and once with every known notice as a raw dictionary; the notice
-that saves most explains the block best.  The best ones are then compared word
-by word: a notice is reported if only few of its words are missing or changed.
+The text around every mention of licensing is read as one sequence of words, so
+line breaks and comment marks do not matter.  A known wording is found where
+few words are missing, changed or added.  Where several fit the same passage,
+the one that saves most bytes as a compression dictionary explains it best; the
+words outside the passage are then searched again.
 
 Defined results: null and empty texts have no notices; a text with several
 notices gives a row for each; repeated rows are reported as often as they occur.
@@ -12,9 +13,11 @@ notices gives a row for each; repeated rows are reported as often as they occur.
 from __future__ import annotations
 
 import re
-from difflib import SequenceMatcher
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import product
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -54,54 +57,103 @@ for _terms, _version in product(("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "B
         f"This work is licensed under CC {_terms} {_version}.",
     ]
 
-MENTION = r"(?i)licen[cs]e|copyright|public domain|permission is hereby|redistribution and use"
-BLOCK_CHARS = 2000  # longer paragraphs are looked at in overlapping parts
-FINALISTS = 3
-MOST_DIFFERENCES = 0.15  # share of a notice's words that may be missing or changed
+MENTION = r"(?i)licen[cs]e|copyright|public domain|permission is|permission to use|redistribution and use"
+REACH = 4000  # characters around a mention that its notice lies in; longer than any known wording
+MOST_DIFFERENCES = 0.15  # missing, changed and added words, as a share of a notice's words
+TELLING = frozenset("affero apache bsd eclipse lesser library mit mozilla".split())  # never missing or added
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
+_COMMENT_WORDS = {"dnl", "rem"}  # comment marks that look like words
 SCHEMA = "doc_id bigint, start bigint, length bigint, license string, saved double, differences int"
 
 
+@lru_cache(10_000)
+def _saving(passage: str, wording: str) -> tuple[int, float]:
+    """Bytes, and share of the compressed size, that ``wording`` saves as a dictionary for ``passage``."""
+    known = zstandard.ZstdCompressionDict(wording.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    plain, small = (
+        len(zstandard.ZstdCompressor(level=3, write_content_size=False, **more).compress(passage.encode()))
+        for more in ({}, {"dict_data": known}))
+    return plain - small, 1 - small / plain
+
+
+def _edits(wording: np.ndarray, words: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """Fewest differences between ``wording`` and the words up to each place, given the ``costs`` to begin there."""
+    places = np.arange(len(words) + 1)
+    for word in wording:
+        missing = costs + 1
+        missing[1:] = np.minimum(missing[1:], costs[:-1] + (words != word))
+        costs = np.minimum.accumulate(missing - places) + places
+    return costs
+
+
+def occurrences(wording: np.ndarray, words: np.ndarray, most: int) -> Iterator[tuple[int, int, int]]:
+    """First word, end and differences of each passage that differs from ``wording`` in at most ``most`` words."""
+    costs = _edits(wording, words, np.zeros(len(words) + 1, dtype=np.int64))
+    ends = np.flatnonzero(costs <= most)
+    for run in np.split(ends, np.flatnonzero(np.diff(ends) > 1) + 1):
+        if len(run):
+            end = int(run[costs[run].argmin()])
+            before = words[max(end - len(wording) - most, 0) : end][::-1]
+            length = int(_edits(wording[::-1], before, np.arange(len(before) + 1)).argmin())
+            yield end - length, end, int(costs[end])
+
+
 class NoticeFinder:
     def __init__(self, notices: dict[str, list[str]]):
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.codes: dict[str, int] = {}
         self.notices = []
         for license_id, wordings in notices.items():
             for wording in wordings:
-                content = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                compressor = zstandard.ZstdCompressor(level=3, dict_data=content, write_content_size=False)
-                self.notices.append((license_id, _WORD.findall(wording.lower()), compressor))
-
-    def best(self, block: str) -> tuple[str, float, int] | None:
-        """License, share of the compressed size saved, and differing words of the notice in ``block``."""
-        block = block.lower()
-        data, words = block.encode(), _WORD.findall(block)
-        plain = len(self.plain.compress(data))
-        saved = [(1 - len(compressor.compress(data)) / plain, i) for i, (_, _, compressor) in enumerate(self.notices)]
-        finalists = []
-        for share, i in sorted(saved, key=lambda x: (-x[0], x[1]))[:FINALISTS]:
-            license_id, wording, _ = self.notices[i]
-            same = sum(match.size for match in SequenceMatcher(None, wording, words, False).get_matching_blocks())
-            differences = len(wording) - same
-            versions = {word for word in wording if any(map(str.isdigit, word))}  # tell licenses apart
-            if differences <= MOST_DIFFERENCES * len(wording) and versions <= set(words):
-                finalists.append((differences, -len(wording), -share, license_id))
-        if not finalists:
-            return None
-        differences, _, share, license_id = min(finalists)
-        return license_id, -share, differences
-
-
-def blocks(text: str) -> list[tuple[int, str]]:
-    """Offset and text of the lines that mention licensing, in parts if they are very long."""
-    found = []
-    for line in re.finditer(r"[^\n]+", text):
-        for start in range(line.start(), line.end(), BLOCK_CHARS // 2):
-            part = text[start : min(start + BLOCK_CHARS, line.end())]
-            if re.search(MENTION, part):
-                found.append((start, part))
-            if start + BLOCK_CHARS >= line.end():
-                break
+                words = _WORD.findall(wording.lower())
+                codes = np.array([self.codes.setdefault(word, len(self.codes)) for word in words])
+                versions = {word for word in words if any(map(str.isdigit, word))}  # tell licenses apart
+                self.notices.append((license_id, words, codes, set(codes.tolist()), versions))
+
+    def _fitting(self, words: list[str]) -> Iterator[tuple[int, int, int, str, float, int]]:
+        """Bytes saved, first word, end, license, share saved and differences of each passage that a wording fits."""
+        codes = np.array([self.codes.get(word, -1) for word in words], dtype=np.int64)
+        present = set(codes.tolist())
+        for license_id, wording, own, distinct, versions in self.notices:
+            most = int(MOST_DIFFERENCES * len(wording))
+            if len(distinct - present) > most:
+                continue
+            for first, end, differences in occurrences(own, codes, most):
+                passage = words[first:end]
+                if versions <= set(passage) and TELLING.intersection(passage) == TELLING.intersection(wording):
+                    saved, share = _saving(" ".join(passage), " ".join(wording))
+                    yield saved, first, end, license_id, share, differences
+
+    def find(self, text: str) -> list[tuple[int, int, str, float, int]]:
+        """Start, length, license, share of the compressed size saved, and differing words of each notice."""
+        found = []
+        for start, end in surroundings(text):
+            places = [m for m in _WORD.finditer(text, start, end) if m.group().lower() not in _COMMENT_WORDS]
+            words = [m.group().lower() for m in places]
+            waiting = [(0, len(words))]
+            while waiting:
+                low, high = waiting.pop()
+                free = np.ones(high - low + 2, dtype=bool)
+                free[[0, -1]] = False
+                fitting = sorted(self._fitting(words[low:high]), key=lambda x: (-x[0], x[5], x[1:4]))
+                for _, first, last, license_id, share, differences in fitting:
+                    if free[first + 1 : last + 1].all():
+                        free[first + 1 : last + 1] = False
+                        begin = places[low + first].start()
+                        found.append((begin, places[low + last - 1].end() - begin, license_id, share, differences))
+                if fitting:
+                    edges = np.flatnonzero(np.diff(free)).reshape(-1, 2) + low
+                    waiting += [(int(a), int(b)) for a, b in edges]
+        return sorted(found)
+
+
+def surroundings(text: str) -> list[tuple[int, int]]:
+    """Start and end of the stretches within ``REACH`` of a mention of licensing."""
+    found: list[tuple[int, int]] = []
+    for mention in re.finditer(MENTION, text):
+        start, end = max(mention.start() - REACH, 0), min(mention.end() + REACH, len(text))
+        if found and start <= found[-1][1]:
+            start = found.pop()[0]
+        found.append((start, end))
     return found
 
 
@@ -110,18 +162,11 @@ def license_notices(docs: DataFrame, notices: dict[str, list[str]] | None = None
     known = notices or NOTICES
 
     def scan(batches):
-        finder, seen = NoticeFinder(known), {}
+        finder = NoticeFinder(known)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for start, block in blocks(text.as_py()):
-                    if block not in seen:
-                        if len(seen) > 10_000:
-                            seen.clear()
-                        seen[block] = finder.best(block)
-                    if seen[block]:
-                        license_id, saved, differences = seen[block]
-                        rows.append((doc_id, start, len(block), license_id, saved, differences))
+                rows += [(doc_id, *notice) for notice in finder.find(text.as_py())]
             types = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.float64(), pa.int32()]
             columns = list(zip(*rows, strict=True)) or [()] * len(types)
             yield pa.RecordBatch.from_arrays(
