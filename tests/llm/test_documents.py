@@ -219,6 +219,20 @@ def test_notices_may_be_wrapped_and_commented(mark):
         assert found[0].startswith(license_id) and found[1].startswith(notice[:20])
 
 
+@pytest.mark.parametrize("text, license_id", [
+    ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+    ("Licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+    ("Licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("SPDX-License-Identifier: EPL-2.0", "EPL-2.0"),
+    (licenses.NOTICES["ISC"][0], "ISC"),
+    (licenses.NOTICES["BSD-2-Clause"][0], "BSD-2-Clause"),
+    (licenses.NOTICES["BSD-3-Clause"][0], "BSD-3-Clause"),
+])
+def test_similar_licenses_are_told_apart(text, license_id):
+    assert [found for found, _ in notices_in(text)] == [license_id]
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == simhash.without_near_duplicates(docs).count() == 0

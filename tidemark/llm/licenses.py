@@ -15,7 +15,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,43 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table
-
-# Common wordings of license notices, by SPDX identifier.
-NOTICES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License.",
-    ],
-    "BSD-3-Clause": [
-        "Licensed under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0."],
-}
-for _version in ("2", "3"):
-    NOTICES[f"GPL-{_version}.0"] = [
-        f"This work is licensed under the GNU General Public License, version {_version}.",
-        f"Licensed under the GNU General Public License, version {_version}.",
-    ]
-for _terms, _version in product(("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"), ("3.0", "4.0")):
-    NOTICES[f"CC-{_terms}-{_version}"] = [
-        f"Licensed under CC {_terms} {_version}.",
-        f"This work is licensed under CC {_terms} {_version}.",
-    ]
+from tidemark.llm.notices import NOTICES
 
 MENTION = r"(?i)licen[cs]e|copyright|public domain|permission is|permission to use|redistribution and use"
 REACH = 4000  # characters around a mention that its notice lies in; longer than any known wording
 MOST_DIFFERENCES = 0.15  # missing, changed and added words, as a share of a notice's words
-TELLING = frozenset("affero apache bsd eclipse lesser library mit mozilla".split())  # never missing or added
+# Words that tell licenses apart: never missing, changed or added.
+TELLING = frozenset(
+    "affero apache boost bsd cc cc0 commons eclipse gnu isc lesser mit mozilla new simplified unlicense zlib".split())
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 _COMMENT_WORDS = {"dnl", "rem"}  # comment marks that look like words
 SCHEMA = "doc_id bigint, start bigint, length bigint, license string, saved double, differences int"
@@ -101,27 +71,30 @@ def occurrences(wording: np.ndarray, words: np.ndarray, most: int) -> Iterator[t
 class NoticeFinder:
     def __init__(self, notices: dict[str, list[str]]):
         self.codes: dict[str, int] = {}
-        self.notices = []
+        self.notices: dict[frozenset[str], list] = {}  # by the words that must not differ
         for license_id, wordings in notices.items():
             for wording in wordings:
                 words = _WORD.findall(wording.lower())
                 codes = np.array([self.codes.setdefault(word, len(self.codes)) for word in words])
-                versions = {word for word in words if any(map(str.isdigit, word))}  # tell licenses apart
-                self.notices.append((license_id, words, codes, set(codes.tolist()), versions))
+                needed = frozenset(word for word in words if word in TELLING or any(map(str.isdigit, word)))
+                self.notices.setdefault(needed, []).append((license_id, words, codes, set(codes.tolist())))
 
     def _fitting(self, words: list[str]) -> Iterator[tuple[int, int, int, str, float, int]]:
         """Bytes saved, first word, end, license, share saved and differences of each passage that a wording fits."""
         codes = np.array([self.codes.get(word, -1) for word in words], dtype=np.int64)
-        present = set(codes.tolist())
-        for license_id, wording, own, distinct, versions in self.notices:
-            most = int(MOST_DIFFERENCES * len(wording))
-            if len(distinct - present) > most:
+        present, spoken = set(codes.tolist()), set(words)
+        for needed in self.notices:
+            if not needed <= spoken:
                 continue
-            for first, end, differences in occurrences(own, codes, most):
-                passage = words[first:end]
-                if versions <= set(passage) and TELLING.intersection(passage) == TELLING.intersection(wording):
-                    saved, share = _saving(" ".join(passage), " ".join(wording))
-                    yield saved, first, end, license_id, share, differences
+            for license_id, wording, own, distinct in self.notices[needed]:
+                most = int(MOST_DIFFERENCES * len(wording))
+                if len(distinct - present) > most:
+                    continue
+                for first, end, differences in occurrences(own, codes, most):
+                    passage = set(words[first:end])
+                    if needed <= passage and passage & TELLING <= needed:
+                        saved, share = _saving(" ".join(words[first:end]), " ".join(wording))
+                        yield saved, first, end, license_id, share, differences
 
     def find(self, text: str) -> list[tuple[int, int, str, float, int]]:
         """Start, length, license, share of the compressed size saved, and differing words of each notice."""
