@@ -233,6 +233,15 @@ def test_similar_licenses_are_told_apart(text, license_id):
     assert [found for found, _ in notices_in(text)] == [license_id]
 
 
+@pytest.mark.parametrize("text, expected", [
+    ("Licensed under the MIT License or the Apache License, Version 2.0.", ["MIT", "Apache-2.0"]),
+    ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+    ("Code: released under the MIT License. Text: licensed under CC BY 4.0. " * 2, ["MIT", "CC-BY-4.0"] * 2),
+])
+def test_every_notice_of_a_line_is_found(text, expected):
+    assert [found for found, _ in notices_in(text)] == expected
+
+
 def test_operators_accept_an_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs).count() == simhash.without_near_duplicates(docs).count() == 0

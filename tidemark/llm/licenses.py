@@ -4,7 +4,8 @@ The text around every mention of licensing is read as one sequence of words, so
 line breaks and comment marks do not matter.  A known wording is found where
 few words are missing, changed or added.  Where several fit the same passage,
 the one that saves most bytes as a compression dictionary explains it best; the
-words outside the passage are then searched again.
+words outside the passage are then searched again.  Right after a notice, "or"
+and "and" with the name of another license make a notice too.
 
 Defined results: null and empty texts have no notices; a text with several
 notices gives a row for each; repeated rows are reported as often as they occur.
@@ -79,7 +80,7 @@ class NoticeFinder:
                 needed = frozenset(word for word in words if word in TELLING or any(map(str.isdigit, word)))
                 self.notices.setdefault(needed, []).append((license_id, words, codes, set(codes.tolist())))
 
-    def _fitting(self, words: list[str]) -> Iterator[tuple[int, int, int, str, float, int]]:
+    def _fitting(self, words: list[str], after_notice: bool) -> Iterator[tuple[int, int, int, str, float, int]]:
         """Bytes saved, first word, end, license, share saved and differences of each passage that a wording fits."""
         codes = np.array([self.codes.get(word, -1) for word in words], dtype=np.int64)
         present, spoken = set(codes.tolist()), set(words)
@@ -87,12 +88,15 @@ class NoticeFinder:
             if not needed <= spoken:
                 continue
             for license_id, wording, own, distinct in self.notices[needed]:
+                joined = wording[0] in ("or", "and")
+                if joined and not after_notice:
+                    continue
                 most = int(MOST_DIFFERENCES * len(wording))
                 if len(distinct - present) > most:
                     continue
                 for first, end, differences in occurrences(own, codes, most):
                     passage = set(words[first:end])
-                    if needed <= passage and passage & TELLING <= needed:
+                    if needed <= passage and passage & TELLING <= needed and not (joined and first):
                         saved, share = _saving(" ".join(words[first:end]), " ".join(wording))
                         yield saved, first, end, license_id, share, differences
 
@@ -107,7 +111,7 @@ class NoticeFinder:
                 low, high = waiting.pop()
                 free = np.ones(high - low + 2, dtype=bool)
                 free[[0, -1]] = False
-                fitting = sorted(self._fitting(words[low:high]), key=lambda x: (-x[0], x[5], x[1:4]))
+                fitting = sorted(self._fitting(words[low:high], low > 0), key=lambda x: (-x[0], x[5], x[1:4]))
                 for _, first, last, license_id, share, differences in fitting:
                     if free[first + 1 : last + 1].all():
                         free[first + 1 : last + 1] = False

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 _LEADS = ("", "licensed ", "released ", "distributed ", "available ", "this work is licensed ")
+_TAGS = ("SPDX-License-Identifier:", "or", "and")
 _UNDER = ("under ", "under the ", "under the terms of the ")
 
 # What sentences call a license.
@@ -132,9 +133,10 @@ NOTICES = {
     license_id: [
         *TEXTS.get(license_id, []),
         *(f"{lead}{under}{name}" for lead, under, name in product(_LEADS, _UNDER, NAMES.get(license_id, []))),
-        *([] if license_id == "BSD" else [f"SPDX-License-Identifier: {license_id}"]),
+        *(f"{join}{name}" for join, name in product(("or ", "or the ", "and ", "and the "), NAMES.get(license_id, []))),
+        *([] if license_id == "BSD" else [f"{tag} {license_id}" for tag in _TAGS]),
     ]
     for license_id in sorted({*NAMES, *TEXTS})
 }
 for _license in [_license for _license in NOTICES if "GPL-" in _license]:
-    NOTICES[_license] += [f"SPDX-License-Identifier: {_license}-{_which}" for _which in ("only", "or-later")]
+    NOTICES[_license] += [f"{_tag} {_license}-{_which}" for _tag, _which in product(_TAGS, ("only", "or-later"))]
