@@ -95,6 +95,12 @@ def test_toxicity_finds_unseen_forms_of_toxic_words(spark):
     assert all((scores[i] >= toxicity.THRESHOLD) == bool(k) for i, _, k in rows if i >= 400)
 
 
+def test_missed_toxic_texts_do_not_condemn_all_texts_without_evidence():
+    model = toxicity.ToxicityModel()
+    model.calibrate(np.array([0.0] * 100 + [0.1, 0.2, 3.0]), np.array([0] * 90 + [1] * 10 + [0, 0, 1]))
+    assert model.score([None])[0] == pytest.approx(10 / 102)
+
+
 @pytest.mark.parametrize("fit, keep", [(quality.fit_quality, quality.of_good_quality), (toxicity.fit_toxicity, toxicity.not_toxic)])
 def test_without_labels_every_document_stays_unchanged(spark, odd_docs, fit, keep):
     labels = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")

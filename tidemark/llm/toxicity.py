@@ -96,6 +96,12 @@ class ToxicityModel:
                 known.clear()
         return out
 
+    def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
+        """Learn which share of the texts is toxic at each evidence; texts of equal evidence count as one point."""
+        self.knots, place = np.unique(evidence, return_inverse=True)
+        texts = np.bincount(place)
+        self.levels = isotonic(np.bincount(place, toxic) / texts, texts)
+
     def score(self, texts: list[bytes | None]) -> np.ndarray:
         """Between 0 and 1 for each text; higher means likelier to be toxic."""
         if self.knots is None:
@@ -206,11 +212,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABEL
     if model.seen is None:
         return model
     found = dict(_evidence_of(docs, model, ids[checked]))
-    pairs = sorted((found[i], kind) for i, kind in zip(ids[checked], toxic[checked], strict=True) if i in found)
+    pairs = [(found[i], kind) for i, kind in zip(ids[checked], toxic[checked], strict=True) if i in found]
     if not pairs:
         return ToxicityModel()
-    model.knots = np.array([x for x, _ in pairs])
-    model.levels = isotonic(np.array([kind for _, kind in pairs], dtype=float), np.ones(len(pairs)))
+    model.calibrate(*np.array(pairs, dtype=float).T)
     return model
 
 
