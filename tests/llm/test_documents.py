@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -144,10 +145,9 @@ def test_running_sums_cross_blocks_of_slots(spark):
 
 def test_word_tokenizer_equals_the_tokenizer():
     texts = ["it's I'M we'll", "a b c\u0085d", "x\x1cy \x1f z", "ΣΑΣ ΟΔΟΣ", "İstanbul K Å éa", "日本語 テスト。中文abc",
-             "ok!! ...$$ 12 3a4 ²½", "<|endoftext|> hi", "a\x00b ​", "ﬁ ǅ ß ẞ", "", " \n ", None]
+             "ok!! ...$$ 12 3a4 ²½", "<|endoftext|> hi", "A<|ENDOFTEXT|>b<|startoftext|>c", "a\x00b ​", "ﬁ ǅ ß ẞ", "", " \n ", None]
     plain = Tokenizer.from_file(tokenizer_path())
-    plain.encode_special_tokens = True
-    found = WordTokenizer(tokenizer_path()).encode(texts)
+    found = WordTokenizer(tokenizer_path()).encode(pa.array(texts))
     assert [ids.tolist() for ids in found] == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, stored
-from tidemark.llm.tokens import END_OF_DOCUMENT, tokenizer_path, word_tokenizer
+from tidemark.llm.tokens import END_OF_DOCUMENT, WordTokenizer, tokenizer_path
+from tidemark.llm.words import text_slices
 
 CAPACITY = 4096
 GROUP_ROWS = 50_000  # pieces of one length that are numbered together
@@ -34,10 +35,10 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFra
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches):
-        encoder = word_tokenizer(tokenizer)
-        for batch in batches:
+        encoder = WordTokenizer(tokenizer)
+        for batch in text_slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
                 ids = np.append(ids, END_OF_DOCUMENT).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     part = ids[start : start + capacity]

@@ -18,8 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.config import new_run_dir
 from tidemark.llm.common import read_table
-from tidemark.llm.tokens import END_OF_DOCUMENT, tokenizer_path, word_tokenizer
+from tidemark.llm.tokens import END_OF_DOCUMENT, WordTokenizer, tokenizer_path
+from tidemark.llm.words import text_slices
 
 CAPACITY = 4096
 SEQUENCES_AT_ONCE = 2000  # about the number that one packing fills
@@ -90,18 +92,15 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY)
         return pa.RecordBatch.from_pylist(rows, schema)
 
     def pack(batches):
-        encoder, parts, tokens = word_tokenizer(tokenizer), [], 0
-        for batch in batches:
-            for first in range(0, batch.num_rows, 512):
-                some = batch.slice(first, 512)
-                texts = encoder.encode(some.column(1).to_pylist())
-                for doc_id, ids in zip(some.column(0).to_pylist(), texts, strict=True):
-                    ids = np.append(ids, np.uint16(END_OF_DOCUMENT)).astype("<u2")
-                    parts += [(doc_id, start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
-                    tokens += len(ids)
-                if tokens > SEQUENCES_AT_ONCE * capacity:
-                    yield flushed(parts)
-                    parts, tokens = [], 0
+        encoder, parts, tokens = WordTokenizer(tokenizer), [], 0
+        for batch in text_slices(batches):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1)), strict=True):
+                ids = np.append(ids, np.uint16(END_OF_DOCUMENT)).astype("<u2")
+                parts += [(doc_id, start, ids[start : start + capacity]) for start in range(0, len(ids), capacity)]
+                tokens += len(ids)
+            if tokens > SEQUENCES_AT_ONCE * capacity:
+                yield flushed(parts)
+                parts, tokens = [], 0
         if parts:
             yield flushed(parts)
 
@@ -116,5 +115,7 @@ def write_sequences(docs: DataFrame, tokenizer: str, path: str, capacity: int =
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token ids, packed into sequences of 4096."""
-    return packed_sequences(read_table(spark, data_dir, "documents"), tokenizer_path())
+    """Every document's token ids, written as packed sequences of 4096 to a new shared folder and read back."""
+    path = new_run_dir(spark, "sequences")
+    write_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(), path)
+    return spark.read.schema(SCHEMA).parquet(path)
