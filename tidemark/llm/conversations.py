@@ -96,11 +96,11 @@ def _table(codes: str, entry: int, rest: list[int], deletes: int, inserts: int)
 
 def _aligned(codes: str, entry: int, rest: list[int]) -> list[dict[int, int]]:
     """The table in a band wide enough for every repair as cheap as the best one known."""
-    least = min(rest)
-    known = _table(codes, entry, rest, 4, 1)[0][entry]
+    least, silent = min(rest), codes.count("-") + codes.count("_")  # turns without a role may stay where they are
+    known = _table(codes, entry, rest, 4 + silent, 1)[0][entry]
     if known >= NEVER:  # such a repair may need more edits than the narrow band allows
         known = least + DELETE * (len(codes) + 2) + 2 * INSERT
-    return _table(codes, entry, rest, (known - least) // DELETE + 1, (known - least) // INSERT + 1)
+    return _table(codes, entry, rest, (known - least) // DELETE + 1 + silent, (known - least) // INSERT + 1)
 
 
 @lru_cache(maxsize=20_000)
