@@ -20,14 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     """``df`` written once to a fresh folder of the shared storage and read back.
 
     Later passes read the files instead of computing the rows again, and an
     executor lost in between costs nothing.
     """
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
