@@ -28,6 +28,7 @@ from tidemark.llm.words import split_words, text_slices
 
 ROUNDS = 3
 FOLDS, HELD_OUT = 7, 2
+DOCUMENTS_AT_ONCE = 500  # of a slice, scored together
 
 SLICES = ("slice bigint, doc_ids array<bigint>, learnt array<boolean>, ends array<bigint>, numbers binary, "
           "words array<string>, counts array<bigint>")
@@ -156,23 +157,31 @@ def text_likelihoods(docs: DataFrame, learnt: Column) -> DataFrame:
         symbols = words.symbols(row["words"].values) if len(count) else np.zeros(0, np.int32)
         shares = np.log10((count + 1) / (words.tokens[symbols] + words.words[symbols] + 1))
         shares[symbols < neural.FREQUENT] = 0
-        token_shares, _ = _with_ends(shares[numbers], ends, 0.0)
-        token_counts, _ = _with_ends(count[numbers], ends, words.documents)
-        tokens, ends = _with_ends(symbols[numbers], ends, neural.END)
-        second, last, following = neural.with_contexts(tokens, ends)
-        model = by_second[second, following] + by_last[last, following] - normaliser[second, last]
-        base = np.log10((token_counts + 1) / (words.total + words.size + 1))
-        lengths = np.diff(ends, prepend=0)
-        texts = np.repeat(np.arange(len(ends)), lengths)
-        return pa.table({
-            "doc_id": row["doc_ids"].values,
-            "held_out": ~row["learnt"].values.to_numpy(zero_copy_only=False),
-            "n_tokens": lengths,
-            "n_known": np.bincount(texts[token_counts > 0], minlength=len(ends)),
-            "train_tokens": np.full(len(ends), words.total),
-            "base_score": np.bincount(texts, base),
-            "score": np.bincount(texts, model / np.log(10) + token_shares),
-        })
+        held_out = ~row["learnt"].values.to_numpy(zero_copy_only=False)
+        parts = []
+        for start in range(0, len(ends), DOCUMENTS_AT_ONCE):
+            first = ends[start - 1] if start else 0
+            own_ends = ends[start : start + DOCUMENTS_AT_ONCE] - first
+            own = numbers[first : first + own_ends[-1]]
+            token_shares, _ = _with_ends(shares[own], own_ends, 0.0)
+            token_counts, _ = _with_ends(count[own], own_ends, words.documents)
+            tokens, own_ends = _with_ends(symbols[own], own_ends, neural.END)
+            second, last, following = neural.with_contexts(tokens, own_ends)
+            model = by_second[second, following] + by_last[last, following] - normaliser[second, last]
+            base = np.log10((token_counts + 1) / (words.total + words.size + 1))
+            lengths = np.diff(own_ends, prepend=0)
+            texts = np.repeat(np.arange(len(own_ends)), lengths)
+            parts.append(pa.table({
+                "doc_id": row["doc_ids"].values.slice(start, len(own_ends)),
+                "held_out": held_out[start : start + len(own_ends)],
+                "n_tokens": lengths,
+                "n_known": np.bincount(texts[token_counts > 0], minlength=len(own_ends)),
+                "train_tokens": np.full(len(own_ends), words.total),
+                "base_score": np.bincount(texts, base),
+                "score": np.bincount(texts, model / np.log(10) + token_shares),
+            }))
+        pa.default_memory_pool().release_unused()
+        return pa.concat_tables(parts)
 
     counts = counts.select("slice", "number", "count")
     return slices.drop("counts").groupBy("slice").cogroup(counts.groupBy("slice")).applyInArrow(score, SCORES)

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 16 << 20  # text that is taken apart together; a longer text is taken alone
+BYTES_AT_ONCE = 16 << 20  # text whose words share a list; a longer text is taken alone
+BYTES_SPLIT = 2 << 20  # text that is split at a time, as that takes several times its memory
 
 # Space, and tab to carriage return, separate words.  They are single bytes of UTF-8 and part of no other character.
 _SEPARATES = np.zeros(256, dtype=bool)
@@ -33,15 +34,20 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.ends)), self.counts)
 
 
+def _cuts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
+    """Ranges of ``texts`` with about ``size`` bytes each."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths, dtype=np.int64) // size
+    starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+    return ((start, end) for start, end in zip(starts, starts[1:], strict=False) if end > start)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
     """``batches`` cut into parts whose texts in ``column`` have about ``BYTES_AT_ONCE`` bytes."""
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // BYTES_AT_ONCE
-        starts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-        for start, end in zip(starts, starts[1:], strict=False):
-            if end > start:
-                yield batch.slice(start, end - start)
+        for start, end in _cuts(batch.column(column), BYTES_AT_ONCE):
+            yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()  # workers live on, and two slices differ in size
 
 
 def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +60,8 @@ def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """The words of ``texts``; ``lower`` turns A-Z, and no other letter, into lower case."""
+def _split(texts: pa.Array, lower: bool) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of ``texts``, and how many there are up to the end of each text."""
     data, offsets = flat_text(texts)
     inside = ~_SEPARATES[data]
     first = inside.copy()
@@ -70,5 +76,18 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     places = np.zeros(len(starts) + 1, np.int32)
     np.cumsum(np.flatnonzero(last) - starts + 1, out=places[1:])
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(data[inside]))
-    encoded = (pc.ascii_lower(words) if lower else words).dictionary_encode()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets[1:]))
+    return (pc.ascii_lower(words) if lower else words).dictionary_encode(), np.searchsorted(starts, offsets[1:])
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> Words:
+    """The words of ``texts``; ``lower`` turns A-Z, and no other letter, into lower case."""
+    parts, ends, before = [], [np.zeros(0, np.int64)], 0
+    for start, end in _cuts(texts, BYTES_SPLIT):
+        words, own_ends = _split(texts.slice(start, end - start), lower)
+        parts.append(words)
+        ends.append(own_ends + before)
+        before += len(words)
+    if not parts:
+        return Words(pa.array([], pa.string()), np.zeros(0, np.int32), ends[0])
+    same = pa.chunked_array(parts).unify_dictionaries().chunks
+    return Words(same[0].dictionary, np.concatenate([part.indices.to_numpy() for part in same]), np.concatenate(ends))
