@@ -24,6 +24,8 @@ DEFAULT_AUCTION_ID = 10000000000
 DEFAULT_USER_IDS = (1000000, 1000001, 1000002)
 DEFAULT_CUTOFF = datetime(2024, 1, 20, 0, 0, 0)
 DEFAULT_DAY = date(2024, 1, 15)
+DEFAULT_PUBLISHED = datetime(2024, 1, 16, 0, 0, 0)
+DEFAULT_BACKFILL = (date(2024, 1, 10), date(2024, 1, 12))
 DEFAULT_REGIONS = (1, 2, 3, 4, 5)
 
 

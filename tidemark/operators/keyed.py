@@ -210,3 +210,24 @@ def with_defaults(df: DataFrame, schema: T.StructType, defaults: dict[str, Colum
         else:
             out.append(F.lit(None).cast(f.dataType).alias(f.name))
     return df.select(*out)
+
+
+def changes_between(earlier: DataFrame, current: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What turns one version of a keyed table into the other: ``change`` and the row's columns.
+
+    ``I`` and ``U`` rows carry the current values, ``D`` rows the earlier ones;
+    a row that both versions hold unchanged is left out.  NULL equals NULL.  Both
+    versions go through one aggregation by key, with no join.
+    """
+    values = [c for c in current.columns if c not in key]
+    versions = [df.select(*key, F.lit(n).alias("_version"), F.struct(*_cols(values)).alias("_row"))
+                for n, df in enumerate((earlier, current))]
+    both = versions[0].unionByName(versions[1]).groupBy(*_cols(key)).agg(*[
+        F.max(F.when(F.col("_version") == n, F.col("_row"))).alias(name) for n, name in enumerate(("_old", "_new"))
+    ])
+    change = (
+        F.when(F.col("_old").isNull(), "I").when(F.col("_new").isNull(), "D")
+        .when(~F.col("_old").eqNullSafe(F.col("_new")), "U")
+    )
+    row = both.select(change.alias("change"), *_cols(key), F.coalesce("_new", "_old").alias("_row"))
+    return row.where(F.col("change").isNotNull()).select("change", *key, "_row.*").select("change", *current.columns)

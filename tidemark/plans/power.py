@@ -225,12 +225,10 @@ def dashboard_day_filter(
     now: datetime | None = DEFAULT_NOW,
 ) -> DataFrame:
     """Daily dashboard rows of ``day`` for the listed regions."""
-    daily = power_dashboard_daily(spark, data_dir, now=now)
+    daily = stored_warehouse(spark, data_dir, size=DAILY_WINDOW, now=now, days=(day, day)).dashboard()
     if not regions:
         return daily.limit(0)
-    return daily.where(
-        (F.to_date("stat_date") == F.lit(day)) & F.col("region_id").isin(*[int(r) for r in regions])
-    )
+    return daily.where(F.col("region_id").isin(*[int(r) for r in regions]))
 
 
 # --------------------------------------------------------- keyed-write jobs

@@ -7,7 +7,7 @@ what they return.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,8 @@ from tidemark.sources.tables import read_feed
 
 USER_ATTRS = ["user_id", "user_name", "region_id", "region_name", "usage_type"]
 READING_PAYLOAD = schemas.ODS_READING.columns
+# When a row of a change feed arrived.
+ARRIVAL = {"meter_readings": "ingest_time", "user_changes": "change_time"}
 
 
 def fold_users(snapshot: DataFrame, changes: DataFrame, ignore_deletes: bool = True) -> DataFrame:
@@ -81,6 +83,9 @@ class PowerWarehouse:
     With a ``store``, a layer method returns the stored table, writing it first
     if the store has none.  Without one the layer is computed within the query
     that reads it, and nothing is written.
+
+    ``until`` leaves out what arrived at or after that moment.  ``days``, a first
+    and a last calendar day, limits the detail layer and those above it.
     """
 
     def __init__(
@@ -90,17 +95,24 @@ class PowerWarehouse:
         size: str = DEFAULT_WINDOW,
         now: datetime | None = DEFAULT_NOW,
         store: KeyedStore | None = None,
+        until: datetime | None = None,
+        days: tuple[date, date] | None = None,
     ):
         self.spark = spark
         self.data_dir = data_dir
         self.size = size
         self.now = now
         self.store = store
+        self.until = until
+        self.days = days
         self._built: dict[str, DataFrame] = {}
         self._cached: list[DataFrame] = []
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, name)
+        rows = read_feed(self.spark, self.data_dir, name)
+        if self.until is not None and name in ARRIVAL:
+            rows = rows.where(F.col(ARRIVAL[name]) < F.lit(self.until).cast("timestamp_ntz"))
+        return rows
 
     def _layer(self, spec: schemas.TableSpec, build) -> DataFrame:
         if self.store is None:
@@ -124,10 +136,14 @@ class PowerWarehouse:
         return self._layer(schemas.ODS_READING, lambda: fold_readings(self.feed("meter_readings")))
 
     def detail(self) -> DataFrame:
-        return self._layer(
-            schemas.DWD_DETAIL,
-            lambda: enrich_readings(self.ods_readings(), self.ods_users(), self.now),
-        )
+        def build() -> DataFrame:
+            readings = self.ods_readings()
+            if self.days is not None:
+                first, last = (F.lit(day) for day in self.days)
+                readings = readings.where(F.to_date("consumption_date").between(first, last))
+            return enrich_readings(readings, self.ods_users(), self.now)
+
+        return self._layer(schemas.DWD_DETAIL, build)
 
     def region_stats(self) -> DataFrame:
         return self._layer(

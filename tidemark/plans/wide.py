@@ -6,11 +6,12 @@ one aggregation, a single shuffle for any number of feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import keyed
+from tidemark.operators.pairs import count_pairs
 from tidemark.sources.store import KeyedStore
 from tidemark.sources.tables import read_feed
 
@@ -64,3 +65,17 @@ def item_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("_imp_both") > 0, F.col("_clk_both") / F.col("_imp_both")).alias("ctr"),
         "avg_rec_score",
     )
+
+
+def items_clicked_together(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For each item, the ``k`` items that most of its clicking users also clicked.
+
+    Candidates for a recommender.  Only the click feed is read, since no other
+    feed writes the wide table's click count.
+    """
+    clicks = stitch({"click_feed": read_feed(spark, data_dir, "click_feed")}).where("click_cnt > 0")
+    order = Window.partitionBy("item").orderBy(F.col("groups").desc(), "partner")
+    ranked = count_pairs(clicks, "user_id", "item_id").withColumn("position", F.row_number().over(order))
+    return ranked.where(F.col("position") <= k).select(
+        F.col("item").alias("item_id"), "partner", F.col("groups").alias("users"), "position"
+    )

@@ -19,6 +19,7 @@ _SCALARS = {
     "STRING": T.StringType(),
     "DOUBLE": T.DoubleType(),
     "DATE": T.DateType(),
+    "BINARY": T.BinaryType(),
     "TIMESTAMP_NTZ": T.TimestampNTZType(),
 }
 
@@ -180,3 +181,7 @@ BID_TABLE = TableSpec("bid", BID, ("auction", "bidder"), ("auction",))
 DELTA_JOIN_SINK = TableSpec("delta_join_sink", JOINED_BID, ("auction", "bidder"), ("auction",))
 REGULAR_JOIN_SINK = TableSpec("regular_join_sink", JOINED_BID, ("auction", "bidder"), ("auction",))
 WIDE_TABLE = TableSpec("user_rec_wide", WIDE_ROW, ("user_id", "item_id"), buckets=3)
+REGION_DAY_USERS = TableSpec(
+    "dws_region_day_users", _struct("region_id INT, day DATE, id_range BIGINT, members BINARY"),
+    ("region_id", "day", "id_range"), ("region_id", "id_range"),
+)

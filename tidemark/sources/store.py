@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,23 @@ class KeyedStore:
         df.write.mode("overwrite").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
+    def write_days(self, df: DataFrame, day: str, name: str) -> None:
+        """Write ``df`` as a managed table with a partition for each value of its last column ``day``."""
+        df.hint("rebalance", F.col(day)).write.partitionBy(day).format("parquet").saveAsTable(self.qualified(name))
+
+    def replace_days(self, df: DataFrame, name: str, day: str, first: date, last: date) -> None:
+        """Replace the partitions from ``first`` to ``last`` by ``df``, whose columns are bound by position.
+
+        ``df`` is computed before anything is removed.  A repeat gives the same table.
+        """
+        rows = self.write_plain(df, f"_replacing/{name}-{uuid.uuid4().hex[:8]}")
+        table = self.qualified(name)
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {table}").collect():
+            value = partition.split("=", 1)[1]
+            if str(first) <= value <= str(last):
+                self.spark.sql(f"ALTER TABLE {table} DROP PARTITION ({day} = '{value}')")
+        rows.write.insertInto(table)
+
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
