@@ -185,3 +185,8 @@ REGION_DAY_USERS = TableSpec(
     "dws_region_day_users", _struct("region_id INT, day DATE, id_range BIGINT, members BINARY"),
     ("region_id", "day", "id_range"), ("region_id", "id_range"),
 )
+PARTICIPANT_SESSIONS = TableSpec(
+    "participant_sessions",
+    _struct("participant BIGINT, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, auctions BIGINT, bids BIGINT, top_bid BIGINT"),
+    ("participant", "session_start"), ("participant",),
+)
