@@ -37,6 +37,7 @@ from tidemark.llm.words import flat_text, text_slices
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How byte-level vocabularies split a text before they merge its bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BYTES_AT_ONCE = 3 << 20  # text that is aligned together; its token ids take many times its size
 LONG_SPACE = 50_000  # characters of white space in a row that the faster encoder of A may not survive
 SPACE = "▁"  # marks a space in the pieces of B
 
@@ -181,7 +182,7 @@ def aligned_documents(docs: DataFrame, folder: str) -> DataFrame:
 
     def align(batches):
         pair = tokenizer_pair(folder)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, size=BYTES_AT_ONCE):
             n_a, n_b, links, digests = zip(*align_texts(pair, batch.column(1)), strict=True)
             ends = np.cumsum([0, *map(len, links)]).astype(np.int32)
             columns = [batch.column(0), pa.array(n_a, pa.int64()), pa.array(n_b, pa.int64()),

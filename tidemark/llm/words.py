@@ -42,10 +42,12 @@ def _cuts(texts: pa.Array, size: int) -> Iterator[tuple[int, int]]:
     return ((start, end) for start, end in zip(starts, starts[1:], strict=False) if end > start)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int = 1) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut into parts whose texts in ``column`` have about ``BYTES_AT_ONCE`` bytes."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: int = 1, size: int = BYTES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut into parts whose texts in ``column`` have about ``size`` bytes."""
     for batch in batches:
-        for start, end in _cuts(batch.column(column), BYTES_AT_ONCE):
+        for start, end in _cuts(batch.column(column), size):
             yield batch.slice(start, end - start)
             pa.default_memory_pool().release_unused()  # workers live on, and two slices differ in size
 
