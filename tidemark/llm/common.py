@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,21 @@ def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@cache
+def _c_library() -> ctypes.CDLL:
+    return ctypes.CDLL(None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system, where it knows how.
+
+    Spark keeps its Python workers, so what one task leaves behind counts against all that follow.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_c_library(), "malloc_trim"):
+        _c_library().malloc_trim(0)
+
+
 def training_rows(doc_id: str, folds: int, held_out: int):
     """True for documents whose label may be learnt: CRC-32 of the id, modulo ``folds``, is not ``held_out``."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds != held_out

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored, summed, training_rows
+from tidemark.llm.common import read_table, release_memory, stored, summed, training_rows
 
 FEATURES = 256
 RIDGE = 1e-3  # per labelled row
@@ -213,8 +213,9 @@ def kept_rows(docs: DataFrame, keep) -> DataFrame:
 
     def chosen(batches):
         for batch in batches:
-            texts = batch.column(place).cast(pa.large_binary()).to_pylist()
-            yield batch.filter(pa.array(np.asarray(keep(texts), dtype=bool)))
+            kept = np.asarray(keep(batch.column(place).cast(pa.large_binary()).to_pylist()), dtype=bool)
+            yield batch.filter(pa.array(kept))
+            release_memory()
 
     return docs.mapInArrow(chosen, docs.schema)
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import connected, group_numbers, merge_roots, read_table, stored, whole_groups
+from tidemark.llm.common import connected, group_numbers, merge_roots, read_table, release_memory, stored, whole_groups
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -61,6 +61,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             bits = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
             bits = np.array(bits, dtype=np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(bits)], names)
+            release_memory()
 
     text = F.col("text").cast("string")
     rows = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64(text).alias("text_hash"), text.cast("binary"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read_table, stored, training_rows
+from tidemark.llm.common import read_table, release_memory, stored, training_rows
 from tidemark.llm.quality import isotonic, kept_rows
 
 ORDER = 8  # bytes of an expression, packed into 64 bits: seven of history and the one they predict
@@ -32,6 +32,7 @@ LEAST_DOCUMENTS = 2  # labelled documents with an expression, below which the sh
 CALIBRATION_FOLDS = 4  # one of them is kept from the counts and calibrates the score
 STANDS_OUT = 2.0  # evidence of a word up to which it counts as ordinary
 WORDS_IN_MEMORY = 200_000
+WORDS_COUNTED = 100_000  # words whose expressions are counted together
 LABEL_FOLDS, HELD_OUT = 4, 2
 THRESHOLD = 0.3
 
@@ -129,17 +130,21 @@ def _expression_counts(docs: DataFrame, ids: np.ndarray, toxic: np.ndarray) -> D
                 at = np.searchsorted(ids, doc_id) if doc_id is not None else len(ids)
                 if own and at < len(ids) and ids[at] == doc_id:
                     parts.append((np.unique(expressions(list(own))[0]), np.eye(2)[toxic[at]]))
-                if len(words) > WORDS_IN_MEMORY or len(parts) > 1000:
+                if len(words) > WORDS_COUNTED or len(parts) > 500:
                     parts.append((np.unique(expressions(list(words))[0]), np.zeros(2)))
                     codes, counts = added(codes, counts, parts)
                     words, parts = set(), []
+                    release_memory()
         if words:
             parts.append((np.unique(expressions(list(words))[0]), np.zeros(2)))
         codes, counts = added(codes, counts, parts)
+        columns = []
         for start in range(0, len(codes), 100_000):
             columns = [codes, *counts.T]
             columns = [pa.array(column[start : start + 100_000].astype(np.int64)) for column in columns]
             yield pa.RecordBatch.from_arrays(columns, names)
+        del codes, counts, words, parts, columns
+        release_memory()
 
     text = F.col("text").cast("string").cast("binary")
     parts = docs.select(F.col("doc_id").cast("bigint"), text).mapInArrow(
@@ -228,6 +233,7 @@ def _evidence_of(docs: DataFrame, model: ToxicityModel, ids: np.ndarray) -> list
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(model.evidence(batch.column(1).to_pylist()))], ["doc_id", "evidence"]
             )
+            release_memory()
 
     text = F.col("text").cast("string").cast("binary")
     rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("bigint"), text)
@@ -241,6 +247,7 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for batch in batches:
             scores = model.score(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
+            release_memory()
 
     text = F.col("text").cast("string").cast("binary")
     return docs.select("doc_id", text).mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tidemark.llm.common import release_memory
+
 BYTES_AT_ONCE = 16 << 20  # text whose words share a list; a longer text is taken alone
 BYTES_SPLIT = 2 << 20  # text that is split at a time, as that takes several times its memory
 
@@ -49,7 +51,7 @@ def text_slices(
     for batch in batches:
         for start, end in _cuts(batch.column(column), size):
             yield batch.slice(start, end - start)
-            pa.default_memory_pool().release_unused()  # workers live on, and two slices differ in size
+            release_memory()
 
 
 def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
