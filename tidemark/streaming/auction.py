@@ -23,6 +23,7 @@ from tidemark import schemas
 from tidemark.operators import events as ev
 from tidemark.operators import keyed
 from tidemark.operators.joins import JOINED_COLUMNS, bids_with_auctions, delta_join
+from tidemark.sources.store import KeyedStore
 from tidemark.streaming.changelog import ChangeLog, Commits, compact_regularly
 from tidemark.streaming.power import cut
 
@@ -73,6 +74,12 @@ class DeltaJoinStream:
         finally:
             batch.unpersist()
 
+    def publish(self, store: KeyedStore) -> DataFrame:
+        """Write the current bids, auctions and joined rows as keyed tables, bucketed as declared; return the last."""
+        for log in (self.bids, self.auctions):
+            store.write(log.current(), log.spec)
+        return store.write(self.joined.current(), self.joined.spec)
+
     def start(self, events: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str = "auction_delta_join") -> StreamingQuery:
         return (
@@ -86,6 +93,7 @@ class RegularJoinStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/regular_join_sink"
+        self.commits = Commits(spark, self.root)
         self.log_schema = T.StructType(
             list(schemas.JOINED_BID.fields)
             + [T.StructField("bid_seq", T.LongType()), T.StructField("auction_seq", T.LongType())]
@@ -113,14 +121,21 @@ class RegularJoinStream:
     def process(self, batch: DataFrame, b: int) -> None:
         latest = self._latest(batch).select(*self.log_schema.fieldNames())
         latest.write.mode("overwrite").parquet(f"{self.log_path}/batch={b}")
+        self.commits.mark(b)
+
+    def publish(self, store: KeyedStore) -> DataFrame:
+        """Write the current joined rows as the keyed regular joined table."""
+        return store.write(self.current(), schemas.REGULAR_JOIN_SINK)
 
     def current(self) -> DataFrame:
+        """The joined table as of the last completed batch."""
         schema = T.StructType(self.log_schema.fields + [T.StructField("batch", T.LongType())])
         try:
             log = self.spark.read.schema(schema).option("basePath", self.log_path).parquet(self.log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], schemas.JOINED_BID)
-        return self._latest(log.drop("batch")).select(*JOINED_COLUMNS)
+        done = F.col("batch") <= F.lit(self.commits.last())  # NULL, and so no row, before the first one
+        return self._latest(log.where(done).drop("batch")).select(*JOINED_COLUMNS)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict | None = None,
               name: str = "auction_regular_join") -> StreamingQuery:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,7 @@ from tidemark import schemas
 from tidemark.operators import keyed
 from tidemark.plans.wide import FEED_COLUMNS, KEY, WIDE_COLUMNS, feed_writes
 from tidemark.sources.store import KeyedStore
+from tidemark.streaming.changelog import Commits
 
 STATE = T.StructType(
     [T.StructField(k, T.StringType()) for k in KEY]
@@ -34,10 +36,12 @@ class WideStream:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/wide_writes"
+        self.commits = Commits(spark, self.root)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         folded = keyed.fold_partial(batch, KEY, WIDE_COLUMNS, schemas.WIDE_ROW)
         folded.select(*STATE.fieldNames()).write.mode("overwrite").parquet(f"{self.log_path}/batch={batch_id}")
+        self.commits.mark(batch_id)
 
     def start(self, feeds: dict[str, DataFrame], checkpoint: str, trigger: dict | None = None,
               name: str = "wide_table") -> StreamingQuery:
@@ -48,13 +52,14 @@ class WideStream:
         )
 
     def state(self) -> DataFrame:
-        """Wide rows with per-column write positions, folded over every stored batch."""
+        """Wide rows with per-column write positions, folded over every completed batch."""
         schema = T.StructType(STATE.fields + [T.StructField("batch", T.LongType())])
         try:
             log = self.spark.read.schema(schema).option("basePath", self.log_path).parquet(self.log_path)
         except AnalysisException:
             return self.spark.createDataFrame([], STATE)
-        return keyed.fold_partial(log.drop("batch"), KEY, WIDE_COLUMNS, schemas.WIDE_ROW)
+        done = F.col("batch") <= F.lit(self.commits.last())  # NULL, and so no row, before the first one
+        return keyed.fold_partial(log.where(done).drop("batch"), KEY, WIDE_COLUMNS, schemas.WIDE_ROW)
 
     def current(self) -> DataFrame:
         return self.state().select(*schemas.WIDE_ROW.fieldNames())
