@@ -26,6 +26,7 @@ from tidemark.streaming.changelog import DELETE, UPSERT, ChangeLog, Commits, com
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 # Times are microseconds since 1970; ``top_bid`` is NULL without a bid that has a price.
 SESSION = "participant bigint, start bigint, end bigint, auctions bigint, bids bigint, top_bid bigint"
+COLUMNS = [column.split()[0] for column in SESSION.split(", ")]
 TOTALS = {"end": "max", "auctions": "sum", "bids": "sum", "top_bid": "max"}
 
 
@@ -72,22 +73,31 @@ class Sessions(StatefulProcessor):
         self.sessions = handle.getMapState("sessions", key, value)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = joined_sessions(pd.concat(rows), self.gap)
-        old = pd.DataFrame([(key[0], *start, *value) for start, value in self.sessions.iterator()], columns=new.columns)
-        first, last = new["start"].min() - self.gap, new["end"].max() + self.gap
-        near = old[(old["end"] >= first) & (old["start"] <= last)]
-        merged = joined_sessions(pd.concat([near, new]), self.gap) if len(near) else new
-        before = {row[1]: row for row in near.astype(object).where(near.notna(), None).itertuples(index=False, name=None)}
-        after = {row[1]: row for row in merged.astype(object).where(merged.notna(), None).itertuples(index=False, name=None)}
+        new = [tuple(None if pd.isna(value) else int(value) for value in row)
+               for part in rows for row in part.itertuples(index=False, name=None)]
+        first, last = min(row[1] for row in new) - self.gap, max(row[2] for row in new) + self.gap
+        old = ((key[0], *start, *value) for start, value in self.sessions.iterator())
+        before = {row[1]: row for row in old if row[2] >= first and row[1] <= last}
+        after = self._merged([*before.values(), *new])
         gone = [row for start, row in before.items() if start not in after]
         changed = [row for start, row in after.items() if before.get(start) != row]
         for row in gone:
             self.sessions.removeKey((row[1],))
         for row in changed:
             self.sessions.updateValue((row[1],), row[2:])
-        out = pd.DataFrame(gone + changed, columns=new.columns).astype({"top_bid": "Int64"})
-        out["_op"] = [DELETE] * len(gone) + [UPSERT] * len(changed)
-        yield out
+        out = [(*row, DELETE) for row in gone] + [(*row, UPSERT) for row in changed]
+        yield pd.DataFrame(out, columns=[*COLUMNS, "_op"]).astype({"top_bid": "Int64"})
+
+    def _merged(self, rows: list[tuple]) -> dict[int, tuple]:
+        """One participant's sessions by start, those at most a gap apart joined; few rows, so without pandas."""
+        found: list[tuple] = []
+        for row in sorted(rows, key=lambda row: row[1]):
+            if found and row[1] - found[-1][2] <= self.gap:
+                who, start, end, auctions, bids, top = found.pop()
+                tops = [bid for bid in (top, row[5]) if bid is not None]
+                row = who, start, max(end, row[2]), auctions + row[3], bids + row[4], max(tops, default=None)
+            found.append(row)
+        return {row[1]: row for row in found}
 
     def close(self) -> None:
         pass
