@@ -45,6 +45,25 @@ def test_top_k_equals_brute_force(vectors):
     assert got == expected
 
 
+def test_groups_of_queries_need_a_length(spark):
+    queries, least = np.array([[3.0, 4.0], [0.0, 2.0]]), np.array([50.0, 8.0])
+    assert topk.needed_length(queries, least) == pytest.approx(4)
+    assert topk.needed_length(queries, np.array([50.0, -np.inf])) == 0  # any vector may be among its results
+    assert topk.needed_length(np.zeros((1, 2)), np.zeros(1)) == 0
+
+
+def test_short_vectors_are_not_searched_for_nothing(spark):
+    draw = np.random.default_rng(8)
+    rows = draw.normal(size=(400, 8)) * np.repeat([20.0, 0.1], 200)[:, None]
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
+    whole = np.floor(64 * rows).astype(int)
+    found = topk.top_inner_products(frame, F.col("vec_id") % 50 == 0, top=3, query_rows=2, block_rows=40).collect()
+    for query in range(0, 400, 50):
+        scores = whole @ whole[query]
+        order = [int(j) for j in np.lexsort((np.arange(400), -scores)) if j != query][:3]
+        assert [row.vec_id for row in sorted(found, key=lambda row: row.rank) if row.query_id == query] == order
+
+
 def test_near_duplicate_vectors_equal_brute_force(vectors):
     frame, odd = vectors
     ids, rows = usable(frame)
@@ -58,30 +77,24 @@ def test_near_duplicate_vectors_equal_brute_force(vectors):
     assert all(row.kept == (row.vec_id == row.component_id) for row in found.values())
 
 
-@pytest.mark.parametrize("sending", [embeddings.SENDING, 1])
-def test_near_duplicates_in_a_clump_of_similar_vectors_are_found(spark, sending):
+def test_near_duplicates_in_a_clump_of_similar_vectors_are_found(spark):
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(6000, 64)) * 0.35 + draw.normal(size=64)  # cosine about 0.9, so few are linked
     rows[:300] = rows[300:600] + draw.normal(size=(300, 64)) * 0.2
     rows /= np.linalg.norm(rows, axis=1)[:, None]
     a, b = np.nonzero(np.triu(rows @ rows.T >= 0.95, 1))
     frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id bigint, embedding array<double>")
-    found = {row.vec_id: row.component_id for row in embeddings.near_duplicate_vectors(frame, sending=sending).collect()}
+    found = {row.vec_id: row.component_id for row in embeddings.near_duplicate_vectors(frame).collect()}
     missed = sum(found[i] != found[j] for i, j in zip(a.tolist(), b.tolist(), strict=True))
     assert len(a) >= 300 and missed <= 0.005 * len(a)
 
 
-def test_passes_follow_from_how_crowded_the_vectors_are():
-    draw = np.random.default_rng(6)
-    spread = draw.normal(size=(500, 64))
-    clump = spread * 0.35 + draw.normal(size=64)
-    bits = []
-    for sample in (spread, clump):
-        passes, own = embeddings.cheapest_passes(3_000_000, sample / np.linalg.norm(sample, axis=1)[:, None])
-        assert (1 - (1 - np.arccos(0.95) / np.pi) ** own) ** passes <= 0.001
-        bits.append(own)
-    assert bits == [15, 0]  # where all are alike, comparing all pairs once costs least
-    assert embeddings.cheapest_passes(100, spread[:0]) == (1, 0)
+def test_recall_counts_links_within_components(spark):
+    angles = [0.0, 0.1, 0.2, 1.5, 1.6]  # the first three are linked with each other, and so are the last two
+    rows = [(i, root, np.array([np.cos(x), np.sin(x)]).tobytes()) for i, (x, root) in enumerate(zip(angles, [0, 0, 2, 3, 3]))]
+    units = spark.createDataFrame(rows, "node bigint, root bigint, unit binary")
+    assert embeddings.measured_recall(units, 2) == pytest.approx((0.5 + 0.5 + 0 + 1 + 1) / 5)
+    assert embeddings.measured_recall(units.limit(0), 2) == 1
 
 
 def test_empty_vector_tables(spark):

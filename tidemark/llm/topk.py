@@ -6,7 +6,9 @@ must reach.  A block is then scored in steps: after a rotation that moves most
 of the vectors' weight into the first coordinates, a partial sum plus the
 product of the remaining lengths bounds the score (Cauchy-Schwarz), and
 candidates whose bound stays below the query's score are left out.  The scores
-of the others are computed exactly, from whole numbers.
+of the others are computed exactly, from whole numbers.  A group of queries gets
+only the blocks whose longest vector can reach a score that one of them needs,
+and its blocks are dealt to several tasks.
 
 Defined results: vectors that are null or hold null or non-finite components,
 and rows without an id, take no part; shorter vectors count as padded with
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import read_table, stored, summed
 from tidemark.llm.vectors import finite, matrix, packed_rows, unpacked, width_of
+from tidemark.operators.ordered import range_count
 
 TOP = 20
 QUERY_EVERY = 20
@@ -29,6 +32,7 @@ LEVELS = 64  # whole-number steps of one unit
 BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
 STEPS = 4  # partial sums of a score
+TASK_BLOCKS = 4  # blocks that one task compares with a group of queries
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, top: int) -> np.ndarray:
@@ -95,18 +99,7 @@ def top_inner_products(
     longest = numbers.orderBy(F.desc("length"), "vec_id").limit(block_rows).select("vec_id", "vector").toPandas()
     first_ids, first = longest["vec_id"].to_numpy(), np.frombuffer(b"".join(longest["vector"])).reshape(-1, width)
 
-    def blocks(batches):
-        for batch in batches:
-            for start in range(0, batch.num_rows, block_rows):
-                part = batch.slice(start, block_rows)
-                ids, values = part.column(0).to_numpy(), unpacked(part.column(1), width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([ids.tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary())], ["ids", "rows"])
-
-    candidates = numbers.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
-    candidates = candidates.select("vec_id", "vector").mapInArrow(blocks, "ids binary, rows binary")
-
-    # Queries in groups of about ``query_rows``; every group meets every block.
+    # Queries in groups of about ``query_rows``.
     queries = numbers.where("is_query").select("vec_id", "vector").distinct()
     groups = max(1, -(-queries.count() // query_rows))
     group = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(groups))
@@ -122,10 +115,31 @@ def top_inner_products(
                 if scores.shape[1] > top:
                     least = np.partition(scores, -top, axis=1)[:, -top]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number]), *(pa.array([x.tobytes()], pa.binary()) for x in (ids, values, least))],
-                    ["group", "query_ids", "query_rows", "least"])
+                    [pa.array([number]), pa.array([needed_length(values, least)]),
+                     *(pa.array([x.tobytes()], pa.binary()) for x in (ids, values, least))],
+                    ["group", "needed", "query_ids", "query_rows", "least"])
+
+    asked = stored(asked.mapInArrow(
+        least_scores, "group bigint, needed double, query_ids binary, query_rows binary, least binary"), "topk")
+    needs = asked.select("needed", "group").orderBy("needed").toPandas()  # one row for each group
+    needed, numbered = needs["needed"].to_numpy(), needs["group"].to_numpy()
+
+    def blocks(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, block_rows):
+                part = batch.slice(start, block_rows)
+                ids, values = part.column(0).to_numpy(), unpacked(part.column(1), width)
+                longest = np.linalg.norm(values, axis=1).max()
+                groups = numbered[: np.searchsorted(needed, longest, side="right")]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([ids.tobytes()], pa.binary()), pa.array([values.tobytes()], pa.binary()),
+                     pa.array([groups], pa.list_(pa.int64()))], ["ids", "rows", "groups"])
 
-    asked = asked.mapInArrow(least_scores, "group bigint, query_ids binary, query_rows binary, least binary")
+    candidates = numbers.repartitionByRange(F.desc("length")).sortWithinPartitions(F.desc("length"))
+    candidates = candidates.select("vec_id", "vector").mapInArrow(blocks, "ids binary, rows binary, groups array<bigint>")
+    parts = -(-numbers.count() // (TASK_BLOCKS * block_rows))
+    part = F.pmod(F.xxhash64("ids"), F.lit(parts)).alias("part")
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(parts - 1).cast("bigint"))).alias("part")
 
     def search(batches):
         for batch in batches:
@@ -142,14 +156,22 @@ def top_inner_products(
                 columns = [query_ids[lines], keys_of(query_values)[lines], ids[places], scores[lines, places].astype(np.int64)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "query_key", "vec_id", "score"])
 
-    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(groups - 1).cast("bigint"))).alias("group")
-    pairs = candidates.select("ids", "rows", every).join(asked, "group")
+    tasks = max(1, min(groups * parts, range_count(vectors.sparkSession)))  # a given number, so that small rows are not merged
+    sent = candidates.select("ids", "rows", part, F.explode("groups").alias("group")).repartition(tasks, "group", "part")
+    pairs = sent.join(asked.select("*", every_part).repartition(tasks, "group", "part").hint("shuffle_hash"), ["group", "part"])
     results = pairs.select("ids", "rows", "query_ids", "query_rows", "least").mapInArrow(search, schema)
     order = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
     ranked = results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
+def needed_length(queries: np.ndarray, least: np.ndarray) -> float:
+    """Length below which no vector reaches the ``least`` score of any of the queries."""
+    lengths = np.linalg.norm(queries, axis=1)
+    needed = np.divide(least, lengths, out=np.zeros(len(least)), where=(lengths > 0) & (least > 0))
+    return float(needed.min()) * (1 - 1e-9)  # for the rounding of the lengths
+
+
 def keys_of(rows: np.ndarray) -> np.ndarray:
     """A number for each row by its values, to tell different vectors of one id apart."""
     random = np.random.default_rng(5).integers(1, 1 << 62, rows.shape[1])
