@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import new_run_dir
 from tidemark.llm.common import read_table, stored
+from tidemark.operators.ordered import range_count
 
 LEAST_SHARED_BYTES = 100  # payloads below this length are never revisits
 READ_BYTES = 8 << 20  # most that one read fetches, unless a record is longer
@@ -153,8 +154,10 @@ def _ranges(offsets: np.ndarray, lengths: np.ndarray) -> list[tuple[int, int]]:
 def read_records(index: DataFrame) -> DataFrame:
     """The records (see ``RECORD``) that ``index`` rows point to; choose records by filtering the index."""
     part = F.floor(F.col("offset") / SPLIT_BYTES)
-    ordered = index.select("path", part.alias("part"), "offset", "length").repartition("path", "part").sortWithinPartitions(
-        "path", "offset")
+    # Index rows are small, the records they point to are not: with a given number of tasks, Spark merges none.
+    tasks = range_count(index.sparkSession)
+    ordered = index.select("path", part.alias("part"), "offset", "length").repartition(tasks, "path", "part")
+    ordered = ordered.sortWithinPartitions("path", "offset")
 
     def read(batches):
         for batch in batches:
