@@ -120,6 +120,16 @@ def test_flow_prefers_fewer_repetitions():
     assert mixing.route({("a", "b"): 50, ("a",): 50}, {"a": 50, "b": 50}) == {("a", "b"): 50, ("a",): 50}
 
 
+def test_any_document_can_close_the_last_gap_of_a_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "POOL", 1)  # leaves the gap to the documents further on
+    sizes = [997] * 40 + list(range(10, 400, 10))
+    rows = [(i, "w " * size, source) for source in ("a", None) for i, size in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = mixing.mixed(docs, F.array("source")).groupBy("row.source", "target").agg(
+        F.sum(F.col("copies") * mixing.word_count("row.text")).alias("words")).collect()
+    assert len(taken) == 2 and all(abs(row.words - row.target) <= 10 for row in taken)
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rows = [(i, "word " * (1 + i % 40), "abc"[min(i % 10, 2)]) for i in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")

@@ -28,7 +28,7 @@ MOST_COPIES = 3
 SEED = 20240115
 SLOTS = 1 << 20  # equal ranges of the tickets
 BLOCK_SLOTS = 1 << 10
-POOL = 1000  # documents of a pattern that may close its last gap
+POOL = 1000  # documents next in order that are tried first, one by one, to close the last gap of a pattern
 
 Pattern = tuple[str | None, ...]
 
@@ -101,25 +101,37 @@ def route(supplies: dict[Pattern, int], quotas: dict[str | None, int], most: int
     return taken
 
 
-def _closing(rows: pd.DataFrame) -> pd.DataFrame:
-    """The tickets of one pattern's pool that close its gap: in order, each that fits, then one that comes closer."""
+def _fitting(rows: pd.DataFrame) -> tuple[list[int], int]:
+    """Tickets of the rows that fit into the gap, tried in order, and the gap that is left."""
     gap, picked = int(rows["gap"].iloc[0]), []
-    rows = rows.sort_values(["ticket", "size"])
     for ticket, size in zip(rows["ticket"], rows["size"], strict=True):
         if 0 < size <= gap:
             picked.append(ticket)
             gap -= size
+    return picked, gap
+
+
+def _next_in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """The documents of one pattern's pool that are taken, by ticket."""
+    picked, gap = _fitting(rows.sort_values(["ticket", "size"]))
+    return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "picked": [picked], "gap": gap})
+
+
+def _closing(rows: pd.DataFrame) -> pd.DataFrame:
+    """Documents of different sizes that close what is left: the largest that fit, then one that comes closer."""
+    picked, gap = _fitting(rows.sort_values("size", ascending=False))
     others = rows[~rows["ticket"].isin(picked) & (rows["size"] < 2 * gap)]
     if len(others):
         picked.append(others.loc[(others["size"] - gap).abs().idxmin(), "ticket"])
-    return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "picked": [picked]})
+    return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "more": [picked]})
 
 
 def mix_plan(docs: DataFrame, members: Column, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """One row per membership pattern: how often its documents are taken, and which once more.
 
     ``members`` is the array of a document's sources.  The plan has as many rows
-    as there are patterns, each with at most about ``POOL`` tickets.
+    as there are patterns.  The last gap of a pattern is closed by the documents
+    next in order, then by any of its other documents: one of each size is tried.
     """
     spark = docs.sparkSession
     units = docs.select(members.alias("members"), pattern_of(members).alias("pattern"), word_count().alias("size"),
@@ -156,10 +168,19 @@ def mix_plan(docs: DataFrame, members: Column, weights: tuple[int, ...] = WEIGHT
     pool = slots.join(F.broadcast(bounds.withColumnRenamed("slot", "bound").withColumnRenamed("earlier", "start")), "pattern")
     pool = pool.where((F.col("slot") >= F.col("bound")) & (F.col("earlier") < F.col("start") + POOL) & (F.col("gap") > 0))
     candidates = units.withColumn("slot", slot_of(F.col("ticket"))).join(pool.select("pattern", "slot", "gap"), ["pattern", "slot"])
-    picked = candidates.select("pattern", "ticket", "size", "gap").groupBy("pattern").applyInPandas(
-        _closing, "pattern bigint, picked array<bigint>")
-    picked = spark.createDataFrame(picked.collect(), "pattern bigint, picked array<bigint>")
+    schema = "pattern bigint, picked array<bigint>, gap bigint"
+    picked = candidates.select("pattern", "ticket", "size", "gap").groupBy("pattern").applyInPandas(_next_in_order, schema)
+    picked = spark.createDataFrame(picked.collect(), schema)
     bounds = bounds.select("pattern", "slot")
+    left = F.broadcast(picked.where("gap > 0").join(bounds, "pattern"))  # at most one row for each pattern
+    others = units.join(left, "pattern").where(
+        (slot_of(F.col("ticket")) >= F.col("slot")) & ~F.array_contains("picked", F.col("ticket"))
+        & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap")))
+    sizes_left = others.groupBy("pattern", "size").agg(F.min("ticket").alias("ticket"), F.first("gap").alias("gap"))
+    more = sizes_left.groupBy("pattern").applyInPandas(_closing, "pattern bigint, more array<bigint>")
+    more = spark.createDataFrame(more.collect(), "pattern bigint, more array<bigint>")
+    picked = picked.join(more, "pattern", "left").select(
+        "pattern", F.concat("picked", F.coalesce("more", F.array().cast("array<bigint>"))).alias("picked"))
     return plan.drop("gap").join(bounds, "pattern", "left").join(picked, "pattern", "left")
 
 
