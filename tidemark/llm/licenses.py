@@ -1,10 +1,11 @@
 """License notices in texts, recognised by known wordings and how well these compress them.
 
 The text around every mention of licensing is read as one sequence of words, so
-line breaks and comment marks do not matter.  A known wording is found where
-few words are missing, changed or added.  Where several fit the same passage,
-the one that saves most bytes as a compression dictionary explains it best; the
-words outside the passage are then searched again.  Right after a notice, "or"
+line breaks and comment marks do not matter.  Blocks of it are compressed with
+each known wording as the dictionary.  The wordings that save bytes are
+candidates, those that save most come first, and one is confirmed where few words are
+missing, changed or added.  Where several fit the same passage, the one that
+saves most there explains it best; the words outside are then searched again.  Right after a notice, "or"
 and "and" with the name of another license make a notice too.
 
 Defined results: null and empty texts have no notices; a text with several
@@ -78,27 +79,44 @@ class NoticeFinder:
                 words = _WORD.findall(wording.lower())
                 codes = np.array([self.codes.setdefault(word, len(self.codes)) for word in words])
                 needed = frozenset(word for word in words if word in TELLING or any(map(str.isdigit, word)))
-                self.notices.setdefault(needed, []).append((license_id, words, codes, set(codes.tolist())))
+                self.notices.setdefault(needed, []).append((license_id, words, codes))
 
-    def _fitting(self, words: list[str], after_notice: bool) -> Iterator[tuple[int, int, int, str, float, int]]:
-        """Bytes saved, first word, end, license, share saved and differences of each passage that a wording fits."""
-        codes = np.array([self.codes.get(word, -1) for word in words], dtype=np.int64)
-        present, spoken = set(codes.tolist()), set(words)
+    def _explained(self, words: list[str], after_notice: bool) -> list[tuple]:
+        """Blocks of ``words`` that a wording makes smaller as a dictionary; those that save most bytes first.
+
+        Blocks are twice as long as the wording with all differences that it may have, and overlap by half,
+        so that one of them holds the whole notice.  Blocks that lack too many of the wording's words are left out.
+        """
+        spoken, ranked = set(words), []
         for needed in self.notices:
             if not needed <= spoken:
                 continue
-            for license_id, wording, own, distinct in self.notices[needed]:
+            for license_id, wording, codes in self.notices[needed]:
                 joined = wording[0] in ("or", "and")
                 if joined and not after_notice:
                     continue
-                most = int(MOST_DIFFERENCES * len(wording))
-                if len(distinct - present) > most:
+                most, own = int(MOST_DIFFERENCES * len(wording)), set(wording)
+                if len(own - spoken) > most:
                     continue
-                for first, end, differences in occurrences(own, codes, most):
-                    passage = set(words[first:end])
-                    if needed <= passage and passage & TELLING <= needed and not (joined and first):
-                        saved, share = _saving(" ".join(words[first:end]), " ".join(wording))
-                        yield saved, first, end, license_id, share, differences
+                reach = len(wording) + most
+                for start in range(0, max(len(words) - reach, 1), reach):
+                    block = words[start : start + 2 * reach]
+                    if needed.issubset(block) and len(own.difference(block)) <= most:
+                        saved, _ = _saving(" ".join(block), " ".join(wording))
+                        if saved > 0 or joined:  # a name after "or" is too short to be compressed
+                            ranked.append((saved, start, start + len(block), license_id, wording, codes, needed))
+        return sorted(ranked, key=lambda x: (-x[0], *x[1:5]))
+
+    def _fitting(self, words: list[str], after_notice: bool) -> Iterator[tuple[int, int, int, str, float, int]]:
+        """Bytes saved, first word, end, license, share saved and differences of each passage that a wording fits."""
+        codes = np.array([self.codes.get(word, -1) for word in words], dtype=np.int64)
+        for _, start, stop, license_id, wording, own, needed in self._explained(words, after_notice):
+            for first, end, differences in occurrences(own, codes[start:stop], int(MOST_DIFFERENCES * len(wording))):
+                first, end = first + start, end + start
+                passage, joined = set(words[first:end]), wording[0] in ("or", "and")
+                if needed <= passage and passage & TELLING <= needed and not (joined and first):
+                    saved, share = _saving(" ".join(words[first:end]), " ".join(wording))
+                    yield saved, first, end, license_id, share, differences
 
     def find(self, text: str) -> list[tuple[int, int, str, float, int]]:
         """Start, length, license, share of the compressed size saved, and differing words of each notice."""
