@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +52,21 @@ def test_base_scores_equal_plain_counts_and_the_model_learns(docs):
     assert (found["score"] < 0).all()
 
 
+def test_a_task_writes_and_reads_one_slice_at_a_time(spark, docs):
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "50")
+    try:
+        slices = likelihood.stored_slices(docs.coalesce(1), F.lit(True))
+    finally:
+        spark.conf.set(batch, before)
+    groups = []
+    for path in slices.inputFiles():
+        file = pq.ParquetFile(path.removeprefix("file://")).metadata
+        groups += [file.row_group(i).num_rows for i in range(file.num_row_groups)]
+    assert len(groups) > 10 and set(groups) == {1}
+
+
 def test_probabilities_sum_up_to_one():
     draw = np.random.default_rng(3)
     model = neural.Model(draw.normal(0, 0.5, (3 * neural.WIDTH + 1, neural.SYMBOLS)).astype(np.float32))

@@ -66,6 +66,15 @@ def sliced(docs: DataFrame, learnt: Column) -> DataFrame:
     return rows.mapInArrow(take_apart, SLICES)
 
 
+def stored_slices(docs: DataFrame, learnt: Column) -> DataFrame:
+    """The slices on shared storage, each in a row group of its own.
+
+    A slice is one large row, and files are written and read a row group at a
+    time: a task then holds one slice, however many its share of the texts has.
+    """
+    return stored(sliced(docs, learnt), "likelihood-slices", compression="zstd", **{"parquet.block.row.count.limit": "1"})
+
+
 def word_counts(slices: DataFrame) -> DataFrame:
     """``(slice, number, count, word)``: the count over all slices; only one row of each word names it."""
     entries = slices.select("slice", F.posexplode(F.arrays_zip("words", "counts")).alias("number", "entry"))
@@ -142,7 +151,7 @@ def text_likelihoods(docs: DataFrame, learnt: Column) -> DataFrame:
     ``score`` is the model's.
     """
     spark = docs.sparkSession
-    slices = stored(sliced(docs, learnt), "likelihood-slices", compression="zstd")
+    slices = stored_slices(docs, learnt)
     counts = stored(word_counts(slices), "likelihood-counts", compression="zstd")
     documents = slices.select(F.sum(F.size(F.filter("learnt", lambda known: known)))).first()[0] or 0
     vocabulary = Vocabulary(counts, documents)
