@@ -140,3 +140,11 @@ def test_several_tasks_write_a_hot_bucket(spark):
         spark.conf.set(setting, before)
     assert written.count() == 200000
     assert len(written.inputFiles()) > 1
+
+
+def test_folded_rows_are_written_without_another_shuffle(spark, tmp_path):
+    folded = spark.range(1000).selectExpr("id % 50 AS user_id", "id").groupBy("user_id").agg(F.max("id").alias("newest"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert schemas.ODS_USER.even_buckets and schemas.SERVING.even_buckets and not schemas.DWS_REGION.even_buckets
+    plan = folded.repartition(n, "user_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1

@@ -106,3 +106,19 @@ def test_top_rows_keeps_n_per_partition(spark):
     df = spark.createDataFrame([(1, 5), (1, 7), (1, 6), (2, 1)], "g INT, v INT")
     got = sorted(tuple(r) for r in windows.top_rows(df, ["g"], [F.col("v").desc()], 2).collect())
     assert got == [(1, 6), (1, 7), (2, 1)]
+
+
+def test_steps_over_small_windows_share_one_shuffle(spark):
+    rows = spark.range(20_000).selectExpr(
+        "id AS consumption_id", "id % 7 AS user_id", "'n' AS user_name", "CAST(id % 90 AS DECIMAL(10,2)) AS consumption_amount",
+        "CAST(1 AS DECIMAL(10,2)) AS consumption_cost", "CAST(timestamp_seconds(id * 5) AS TIMESTAMP_NTZ) AS consumption_date",
+        "CAST(id % 3 AS INT) AS region_id", "CAST(id % 3 AS STRING) AS region_name",
+    )
+
+    def stats(detail):
+        return windows.keep_greatest_name(windows.region_stats(detail, "5 seconds"))
+
+    small = stats(windows.gathered(rows, "5 seconds"))
+    assert small._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert small.exceptAll(stats(rows)).isEmpty() and small.count() == 20_000
+    assert "Exchange" not in windows.gathered(rows, "1 day")._jdf.queryExecution().executedPlan().toString()

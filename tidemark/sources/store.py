@@ -61,18 +61,21 @@ class KeyedStore:
         """Write ``df`` as the keyed table ``spec`` and return the stored table.
 
         Rows are hash-partitioned on the bucket key with the same function and
-        count as the buckets, so a bucket gets few files.  The rebalance lets
+        count as the buckets, so a bucket gets few files.  Where each bucket key
+        has one row, buckets are even, and rows that a fold by that key has
+        already partitioned are not shuffled again.  Elsewhere the rebalance lets
         several tasks write a bucket that outgrows the advisory partition size,
         such as one with a hot key.  Each file is sorted by the key, so Parquet
         min/max statistics skip row groups on point reads.
         """
         name = name or spec.name
         n = bucket_count(self.spark, spec)
-        rows = df.select(*spec.columns)
+        rows, keys = df.select(*spec.columns), [F.col(c) for c in spec.bucket_columns]
         (
-            rows.hint("rebalance", n, *[F.col(c) for c in spec.bucket_columns])
+            (rows.repartition(n, *keys) if spec.even_buckets else rows.hint("rebalance", n, *keys))
             .write.mode("overwrite")
             .format("parquet")
+            .option("compression", "zstd")
             .bucketBy(n, *spec.bucket_columns)
             .sortBy(*spec.key)
             .option("path", self.path(name))
