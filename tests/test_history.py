@@ -101,3 +101,8 @@ def test_backfill_replaces_only_its_days(spark, sf0001):
         assert rows_by_id(history.backfill_days(spark, sf0001, store.database, first, last, now)) == others | fresh
     everything = history.backfill_days(spark, sf0001, store.database, date(2000, 1, 1), date(2100, 1, 1), now)
     assert rows_by_id(everything) == rows_by_id(power.power_dashboard_daily(spark, sf0001, now=now))
+
+
+def test_as_of_regions_fold_the_readings_once(spark, sf0001):
+    files = history.region_consumption_as_of(spark, sf0001).inputFiles()
+    assert files and not any("meter_readings" in path for path in files)

@@ -24,12 +24,15 @@ def as_of_join(
     A key's facts and states meet span by span (a unit that ``date_trunc`` knows),
     so a busy key is spread over many tasks and each row is looked at once.  What
     the spans before hold comes from one running maximum over a row for each key
-    and span.  Facts with a NULL key or time have no state.
+    and span.  Facts with a NULL key or time have no state, and those of a key
+    without states take no part in this.
     """
-    usable = F.col(key).isNotNull() & F.col(fact_time).isNotNull()
+    usable = F.when(F.col(fact_time).isNotNull(), F.col(key))
+    facts_by_key = facts.withColumn("_key", usable)
+    keys = states.select(F.col(key).alias("_key")).distinct()
     state = F.struct(F.col(order).alias("_order"), *payload)
-    asked = facts.where(usable).select(
-        F.col(key).alias("_key"), F.col(fact_time).alias("_at"), F.struct(*facts.columns).alias("_fact")
+    asked = facts_by_key.join(keys, "_key", "left_semi").select(
+        "_key", F.col(fact_time).alias("_at"), F.struct(*facts.columns).alias("_fact")
     )
     known = states.select(F.col(key).alias("_key"), F.col(state_time).alias("_at"), state.alias("_state"))
     rows = asked.unionByName(known, allowMissingColumns=True).withColumn("_span", F.date_trunc(span, "_at"))
@@ -41,4 +44,4 @@ def as_of_join(
     found = rows.withColumn("_within", F.max("_state").over(so_far)).where(F.col("_fact").isNotNull())
     joined = found.join(before, ["_key", "_span"]).select("_fact.*", F.greatest("_within", "_before").alias("state"))
     nothing = F.lit(None).cast(joined.schema["state"].dataType).alias("state")
-    return joined.unionByName(facts.where(~usable).select("*", nothing))
+    return joined.unionByName(facts_by_key.join(keys, "_key", "left_anti").select(*facts.columns, nothing))

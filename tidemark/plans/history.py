@@ -16,7 +16,7 @@ from tidemark.operators.keyed import UPSERT_OPS, changes_between, conform
 from tidemark.operators.reach import daily_members, reach
 from tidemark.operators.windows import SUM_TYPE
 from tidemark.plans.serving import print_changes, serving_rows
-from tidemark.plans.warehouse import PowerWarehouse, stored_warehouse
+from tidemark.plans.warehouse import RAW_LAYER, PowerWarehouse, stored_warehouse
 from tidemark.sources.store import KeyedStore
 from tidemark.sources.tables import read_feed
 
@@ -28,12 +28,15 @@ def region_consumption_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     because it knows only where users live today.  Readings without a user, or
     whose user had no region at the time, count for region 0.
     """
-    detail = PowerWarehouse(spark, data_dir).detail().where(F.col("consumption_date").isNotNull())
+    wh = stored_warehouse(spark, data_dir, stored=RAW_LAYER)
+    detail = wh.detail().where(F.col("consumption_date").isNotNull())
     readings = detail.select("user_id", "consumption_date", "consumption_amount", F.col("region_id").alias("region_today"))
+    # The joins below look at the readings several times.
+    readings = wh.store.write_plain(readings, "readings")
+    first = read_feed(spark, data_dir, "power_users").select("user_id", F.col("region_id").alias("first_region"))
+    readings = join_unique(readings, first, "user_id", "user_id", "left")
     moves = read_feed(spark, data_dir, "user_changes").where(F.col("op").isin(*UPSERT_OPS))
     placed = as_of_join(readings, moves, "user_id", "consumption_date", "change_time", "change_seq", ["region_id"])
-    first = read_feed(spark, data_dir, "power_users").select("user_id", F.col("region_id").alias("first_region"))
-    placed = join_unique(placed, first, "user_id", "user_id", "left")
     region = F.when(F.col("state").isNotNull(), F.col("state.region_id")).otherwise(F.col("first_region"))
     placed = placed.withColumn("region_id", F.coalesce(region, F.lit(UNKNOWN_REGION_ID)))
     return placed.groupBy("region_id", F.to_date("consumption_date").alias("day")).agg(
