@@ -106,3 +106,11 @@ def test_backfill_replaces_only_its_days(spark, sf0001):
 def test_as_of_regions_fold_the_readings_once(spark, sf0001):
     files = history.region_consumption_as_of(spark, sf0001).inputFiles()
     assert files and not any("meter_readings" in path for path in files)
+
+
+def test_change_feed_stores_no_summary_that_it_reads_once(spark, sf0001):
+    before = {database.name for database in spark.catalog.listDatabases()}
+    history.dashboard_change_feed(spark, sf0001)
+    new = [database.name for database in spark.catalog.listDatabases() if database.name not in before]
+    tables = {table.name for name in new for table in spark.catalog.listTables(name)}
+    assert tables == {"ods_power_user", "ods_power_consumption", "dwd_power_consumption_detail"}

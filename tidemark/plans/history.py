@@ -63,11 +63,15 @@ def dashboard_change_feed(
     spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_PUBLISHED, now: datetime | None = DEFAULT_NOW
 ) -> DataFrame:
     """Rows added to, changed in and removed from the dashboard since ``cutoff``; each is printed."""
-    earlier = stored_warehouse(spark, data_dir, now=now, until=cutoff).dashboard().drop("update_time")
-    current = stored_warehouse(spark, data_dir, now=now)
-    changes = changes_between(earlier, current.dashboard().drop("update_time"), ["dashboard_id"])
+    layers = (*RAW_LAYER, schemas.DWD_DETAIL)
+    earlier = stored_warehouse(spark, data_dir, now=now, until=cutoff, stored=layers)
+    current = stored_warehouse(spark, data_dir, now=now, stored=layers)
+    versions = [wh.dashboard().drop("update_time") for wh in (earlier, current)]
+    changes = changes_between(*versions, ["dashboard_id"])
     rows = serving_rows(changes.withColumn("update_time", now_column(now)), "change")
     stored = current.store.write_plain(rows, "dashboard_changes")
+    for wh in (earlier, current):
+        wh.release()
     print_changes(stored)
     return stored
 
