@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.sources.tables import read_feed
 from tidemark.streaming import jobs
+from tidemark.streaming.cost import reprocessing_cost
 
 EPOCH, SPAN = datetime(1970, 1, 1), timedelta(days=12)
 
@@ -31,3 +32,11 @@ def test_cost_equals_a_count_by_hand(spark, request, data):
     found = jobs.detail_reprocessing_cost(spark, folder, SPAN).collect()
     assert {row.batch_start: tuple(row)[1:5] for row in found} == expected
     assert all(row.rows_read >= row.reading_rows + row.user_rows + row.rewritten_rows for row in found)
+
+
+def test_a_batch_reads_its_own_changes_and_no_earlier_detail(spark, sf0001, tmp_path):
+    feeds = [read_feed(spark, sf0001, name) for name in ("power_users", "user_changes", "meter_readings")]
+    reprocessing_cost(*feeds, str(tmp_path), SPAN)
+    spans = [path.name for path in (tmp_path / "_arrived" / "meter_readings").glob("_span=*")]
+    assert len(spans) > 1
+    assert not (tmp_path / "_work" / "old_detail").exists()

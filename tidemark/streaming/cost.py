@@ -56,7 +56,11 @@ def reprocessing_cost(
     feeds = {}
     for name, changes in (("user_changes", user_changes), ("meter_readings", reading_changes)):
         number = F.floor(F.timestamp_diff("SECOND", start, F.col(ARRIVAL[name])) / seconds)
-        feeds[name] = changes.where(F.col("op").isin(*UPSERT_OPS)).dropDuplicates(["change_seq"]).withColumn("_span", number)
+        rows = changes.where(F.col("op").isin(*UPSERT_OPS)).dropDuplicates(["change_seq"]).withColumn("_span", number)
+        # A folder for each span: a micro-batch reads its own changes only.
+        path = f"{root}/_arrived/{name}"
+        rows.write.partitionBy("_span").parquet(path)
+        feeds[name] = spark.read.schema(rows.schema).parquet(path)
     spans = feeds["user_changes"].select("_span").union(feeds["meter_readings"].select("_span")).distinct()
     pipeline = PowerStream(spark, root, upto_layer="detail", compact_every=0)
     pipeline.load_users(users)
@@ -71,7 +75,7 @@ def reprocessing_cost(
             log.watch = None
         changed = new_readings.select("consumption_id").distinct().withColumn("_own", F.lit(True))
         moved = new_users.select("user_id").distinct().withColumn("_moved", F.lit(True))
-        table = pipeline.readings.current(batch_id).select("consumption_id", "user_id")
+        table = pipeline.readings.current(batch_id, columns=["consumption_id", "user_id"])
         touched = table.join(changed, "consumption_id", "left").join(moved, "user_id", "left")
         size, rewritten = touched.agg(F.count(F.lit(1)), F.count_if(F.coalesce("_own", "_moved"))).first()
         counts = (new_readings.count(), new_users.count(), size, rewritten, read.total())
