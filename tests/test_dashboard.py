@@ -8,6 +8,7 @@ import pytest
 from tidemark import schemas
 from tidemark.functions.columns import tariff_rate
 from tidemark.plans import power, serving
+from tidemark.plans.warehouse import PowerWarehouse, stored_warehouse
 
 DAY = datetime(2024, 1, 15)
 
@@ -27,6 +28,31 @@ def landed(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def busy(spark, landed, tmp_path_factory):
+    """Feeds made up for the test: 24,000 readings of the users above, two in each window, some of unknown users."""
+    folder = str(tmp_path_factory.mktemp("busy"))
+    for name in ("power_users", "user_changes"):
+        spark.read.parquet(f"{landed}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    made = {
+        "change_seq": "id", "op": "'I'", "consumption_id": "id", "user_id": "nullif(id % 6, 5)",
+        "consumption_amount": "id % 91", "consumption_cost": "id % 17", "ingest_time": "timestamp_seconds(id)",
+        "consumption_date": "timestamp_seconds(1705000000 + 5 * (id DIV 2))",
+    }
+    columns = [f"CAST({made.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in schemas.METER_READINGS]
+    spark.range(24_000).selectExpr(*columns).write.parquet(f"{folder}/meter_readings.parquet")
+    return folder
+
+
+def test_summaries_of_small_windows_meet_without_a_shuffle(spark, busy):
+    wh = stored_warehouse(spark, busy)
+    rows, computed = wh.dashboard(), PowerWarehouse(spark, busy).dashboard()
+    assert rows.count() == computed.count() > 12_000
+    assert rows.exceptAll(computed).isEmpty()
+    both = wh.region_stats().join(wh.user_ranking().hint("merge"), ["region_id", "stat_date"])
+    assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
+
+
 def test_daily_dashboard(spark, landed):
     rows = {row.region_id: row for row in power.power_dashboard_daily(spark, landed).collect()}
     assert set(rows) == {0, 1, 2}

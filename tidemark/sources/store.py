@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +58,9 @@ class KeyedStore:
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
-    def write(self, df: DataFrame, spec: TableSpec, name: str | None = None) -> DataFrame:
+    def write(
+        self, df: DataFrame, spec: TableSpec, name: str | None = None, by: Sequence[str] | None = None
+    ) -> DataFrame:
         """Write ``df`` as the keyed table ``spec`` and return the stored table.
 
         Rows are hash-partitioned on the bucket key with the same function and
@@ -67,20 +70,22 @@ class KeyedStore:
         several tasks write a bucket that outgrows the advisory partition size,
         such as one with a hot key.  Each file is sorted by the key, so Parquet
         min/max statistics skip row groups on point reads.
+
+        ``by`` names other columns for the buckets, those that the next reader
+        joins or groups by; each of their values must have few rows.  If it is
+        empty, there are no buckets, and rows are written where they are.
         """
         name = name or spec.name
         n = bucket_count(self.spark, spec)
-        rows, keys = df.select(*spec.columns), [F.col(c) for c in spec.bucket_columns]
-        (
-            (rows.repartition(n, *keys) if spec.even_buckets else rows.hint("rebalance", n, *keys))
-            .write.mode("overwrite")
-            .format("parquet")
-            .option("compression", "zstd")
-            .bucketBy(n, *spec.bucket_columns)
-            .sortBy(*spec.key)
-            .option("path", self.path(name))
-            .saveAsTable(self.qualified(name))
-        )
+        rows, buckets = df.select(*spec.columns), spec.bucket_columns if by is None else by
+        if buckets:
+            even = spec.even_buckets if by is None else True
+            keys = [F.col(c) for c in buckets]
+            rows = rows.repartition(n, *keys) if even else rows.hint("rebalance", n, *keys)
+        writer = rows.write.mode("overwrite").format("parquet").option("compression", "zstd")
+        if buckets:
+            writer = writer.bucketBy(n, *buckets).sortBy(*spec.key)
+        writer.option("path", self.path(name)).saveAsTable(self.qualified(name))
         return self.table(name)
 
     def write_plain(self, df: DataFrame, name: str) -> DataFrame:
