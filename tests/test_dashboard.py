@@ -53,6 +53,20 @@ def test_summaries_of_small_windows_meet_without_a_shuffle(spark, busy):
     assert "Exchange" not in both._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", [
+    serving.dashboard_serving_upsert,
+])
+def test_tables_that_are_read_as_a_whole_have_no_buckets(spark, landed, job):
+    before = {database.name for database in spark.catalog.listDatabases()}
+    job(spark, landed).count()
+    new = [database.name for database in spark.catalog.listDatabases() if database.name not in before]
+    tables = [(table.name, name) for name in new for table in spark.catalog.listTables(name)]
+    whole = {table for table, name in tables if not any(c.isBucket for c in spark.catalog.listColumns(table, name))}
+    assert schemas.DWD_DETAIL.name in whole
+    assert whole <= {schemas.DWD_DETAIL.name, schemas.SERVING.name}
+    assert all(table in whole for table, _ in tables if table == schemas.SERVING.name)
+
+
 def test_daily_dashboard(spark, landed):
     rows = {row.region_id: row for row in power.power_dashboard_daily(spark, landed).collect()}
     assert set(rows) == {0, 1, 2}
