@@ -58,6 +58,7 @@ def test_summaries_of_small_windows_meet_without_a_shuffle(spark, busy):
     serving.freshness_lag,
     serving.latest_dashboard_rows,
     power.layer_reconciliation,
+    serving.source_sink_counts,
 ])
 def test_tables_that_are_read_as_a_whole_have_no_buckets(spark, landed, job):
     before = {database.name for database in spark.catalog.listDatabases()}
